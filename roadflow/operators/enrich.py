@@ -140,7 +140,7 @@ def with_utilisation(df: DataFrame, volume: str = "traffic_volume") -> DataFrame
     """
     v = F.col(volume)
     cap = F.col("capacity")
-    clamped = F.least(F.greatest(v, F.lit(0)), cap)
+    clamped = F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(0)), cap))
     ok = F.col("volume").isNotNull() & cap.isNotNull() & (cap != 0)
     ratio = F.when(ok, F.col("volume").cast("double") / cap)
     occ_tenths = F.when(ok, F.least(F.lit(1000.0), round_ratio_half_up(F.col("volume") * 1000, cap, 0)))
