@@ -12,11 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "roadflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
-    ``master`` and ``shuffle_partitions`` are only set when given, so a
-    cluster's own settings win under spark-submit.
+    ``master``, ``shuffle_partitions`` and ``driver_memory`` are only set
+    when given, so a cluster's own settings win under spark-submit. In local
+    mode the driver's heap is the executors' heap, so local runs should pass
+    ``driver_memory``.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -30,6 +33,8 @@ def build_session(app_name: str = "roadflow", master: str | None = None,
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
