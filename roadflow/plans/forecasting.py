@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roadflow.functions import labels
 from roadflow.models import evaluate as EV
 from roadflow.models import features as MF
-from roadflow.models import forest
+from roadflow.models import forest, neural
 from roadflow.operators import predict as P
 from roadflow.operators import reports as R
 from roadflow.operators import timeseries as TS
 from roadflow.operators.current import current_readings
+from roadflow.operators.joins import lookup_join
 from roadflow.schema import READINGS_COLUMNS
 from roadflow.session import new_work_dir, shared_dir
 from roadflow.sources import reports as io
@@ -147,3 +151,254 @@ def run_traffic_reports(spark: SparkSession, base_dir: str, report_dir: str) ->
 def traffic_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the batch analytics job and list the reports it saved with their row counts."""
     return run_traffic_reports(spark, base_dir, report_dir_for(spark, base_dir))
+
+
+# ---- neural forecasters and anomaly detection --------------------------------
+
+DENSE_EPOCHS, DENSE_BATCH = 8, 128
+LSTM_EPOCHS, LSTM_BATCH = 10, 64
+AUTOENCODER_EPOCHS, AUTOENCODER_BATCH = 10, 128
+SERIES_COLUMNS = ["location_id", "datetime", "traffic_volume", "temp_celsius", "rain_1h", "clouds_all"]
+
+
+def _series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_readings(load_table(spark, base_dir, "readings"), SERIES_COLUMNS)
+
+
+def dense_predictions(spark: SparkSession, base_dir: str, epochs: int = DENSE_EPOCHS,
+                      batch: int = DENSE_BATCH) -> tuple[DataFrame, dict]:
+    rows = TS.chronological_split(TS.feature_matrix(_series(spark, base_dir)))
+    scaled = TS.minmax_scale(rows, TS.FORECAST_FEATURES).where(F.col("label_lo").isNotNull()).persist()
+    fitted = neural.fit(scaled.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
+                        "features", "label_scaled", epochs, batch, seed=SEED)
+    test = neural.score(scaled.where(F.col("split") == "test"), fitted, "features", "_pred")
+    out = test.select("location_id", "datetime", "label",
+                      TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
+    return out, fitted
+
+
+def dense_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-hour forecasts of the dense network for every site's test hours."""
+    return dense_predictions(spark, base_dir)[0]
+
+
+STEP_FEATURES = len(TS.SEQUENCE_FEATURES)
+
+
+def scaled_windows(windows: DataFrame) -> DataFrame:
+    """Min-max scale window steps and labels with each site's train windows (0 when constant).
+
+    Adds ``x`` (the flattened scaled window), ``label_scaled``, ``label_lo`` and ``label_hi``.
+    """
+    train = windows.where(F.col("split") == "train")
+
+    def feature(j):
+        return F.transform("window", lambda s: s[j])
+
+    per_row = [F.array_min(feature(j)).alias(f"lo{j}") for j in range(STEP_FEATURES)]
+    per_row += [F.array_max(feature(j)).alias(f"hi{j}") for j in range(STEP_FEATURES)]
+    stats = (train.select("location_id", "label", *per_row)
+             .groupBy("location_id")
+             .agg(F.array(*[F.min(f"lo{j}") for j in range(STEP_FEATURES)]).alias("_lo"),
+                  F.array(*[F.max(f"hi{j}") for j in range(STEP_FEATURES)]).alias("_hi"),
+                  F.min(F.col("label").cast("double")).alias("label_lo"),
+                  F.max(F.col("label").cast("double")).alias("label_hi")))
+    df = lookup_join(windows, stats, "location_id", "inner")
+
+    def scale_step(s):
+        return F.transform(s, lambda v, j: F.when(F.col("_hi")[j] == F.col("_lo")[j], F.lit(0.0))
+                           .otherwise((v - F.col("_lo")[j]) / (F.col("_hi")[j] - F.col("_lo")[j])))
+
+    lab = F.col("label").cast("double")
+    return (df.withColumn("x", F.flatten(F.transform("window", scale_step)))
+              .withColumn("label_scaled", F.when(F.col("label_hi") == F.col("label_lo"), F.lit(0.0))
+                          .otherwise((lab - F.col("label_lo")) / (F.col("label_hi") - F.col("label_lo"))))
+              .drop("_lo", "_hi", "window"))
+
+
+def lstm_predictions(spark: SparkSession, base_dir: str, epochs: int = LSTM_EPOCHS,
+                     batch: int = LSTM_BATCH) -> tuple[DataFrame, DataFrame, dict]:
+    windows = TS.chronological_split(TS.sequence_windows(_series(spark, base_dir)))
+    data = scaled_windows(windows).persist()
+    spec = ("lstm", TS.SEQUENCE_LENGTH, STEP_FEATURES, 64, 32)
+    fitted = neural.fit(data.where(F.col("split") == "train"), spec, "x", "label_scaled", epochs, batch, seed=SEED)
+    test = neural.score(data.where(F.col("split") == "test").drop("x").join(
+        data.select("location_id", "datetime", "x"), ["location_id", "datetime"]), fitted, "x", "_pred")
+    preds = test.select("location_id", "datetime", "label",
+                        TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
+    return preds, data, fitted
+
+
+def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site test scores of the recurrent forecaster; the results are saved as a report."""
+    preds, data, _ = lstm_predictions(spark, base_dir)
+    counts = (data.groupBy("location_id")
+              .agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_windows"),
+                   F.count(F.when(F.col("split") == "test", 1)).alias("test_windows")))
+    scores = EV.regression_scores(preds, by=["location_id"]).drop("n")
+    result = counts.join(scores, "location_id", "left").select(
+        "location_id", "train_windows", "test_windows", "rmse", "mae", "r2")
+    io.write_json_report(result, report_dir_for(spark, base_dir), "lstm_results")
+    return result
+
+
+AUTOENCODER_INPUTS = ["traffic_volume", "temp_celsius", "rain_1h"]
+
+
+def autoencoder_scores(spark: SparkSession, base_dir: str, epochs: int = AUTOENCODER_EPOCHS,
+                       batch: int = AUTOENCODER_BATCH) -> tuple[DataFrame, dict]:
+    """Scored rows (location_id, datetime, error) and the fitted autoencoder."""
+    cur = _series(spark, base_dir)
+    rows = cur.where(labels.is_usable_volume(F.col("traffic_volume"))
+                     & F.col("temp_celsius").isNotNull() & F.col("rain_1h").isNotNull())
+    stats = TS.fit_minmax(rows, AUTOENCODER_INPUTS)
+    x = lookup_join(rows, stats, "location_id", "left").select(
+        "location_id", "datetime", F.array(*[TS.scaled(c) for c in AUTOENCODER_INPUTS]).alias("x")).persist()
+    fitted = neural.fit(x, ("autoencoder", len(AUTOENCODER_INPUTS), 8), "x", None, epochs, batch, seed=SEED)
+    scored = neural.score(x, fitted, "x", "error", mode="reconstruction_error").drop("x")
+    return scored, fitted
+
+
+def autoencoder_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable reading's reconstruction error, its site's 95th-percentile threshold and flag."""
+    scored, _ = autoencoder_scores(spark, base_dir)
+    scored = scored.persist()
+    thresholds = scored.groupBy("location_id").agg(F.percentile("error", 0.95).alias("threshold"))
+    out = lookup_join(scored, thresholds, "location_id", "left").withColumn(
+        "anomaly", F.col("error") > F.col("threshold"))
+    counts = out.groupBy("location_id").agg(F.count(F.when(F.col("anomaly"), 1)).alias("anomalies"),
+                                            F.count(F.lit(1)).alias("rows"))
+    io.write_json_report(counts, report_dir_for(spark, base_dir), "autoencoder_results")
+    return out.select("location_id", "datetime", "error", "threshold", "anomaly")
+
+
+def top_anomalies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The k readings the autoencoder reconstructs worst, ranked."""
+    scored, _ = autoencoder_scores(spark, base_dir)
+    return EV.top_k(scored, k).select("rank", "location_id", "datetime", "error")
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag forest, dense network and LSTM scored on their shared test hours; saved as a report."""
+    predictions = {"rf": lag_forest_predictions(spark, base_dir),
+                   "dnn": dense_predictions(spark, base_dir)[0],
+                   "lstm": lstm_predictions(spark, base_dir)[0]}
+    result = EV.compare_models(predictions)
+    io.write_json_report(result, report_dir_for(spark, base_dir), "model_comparison")
+    return result
+
+
+COMPARISON_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("test_rows", T.LongType()),
+                                  T.StructField("rmse", T.DoubleType()), T.StructField("mae", T.DoubleType()),
+                                  T.StructField("r2", T.DoubleType())])
+
+
+def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard summary with the lag forest's scores from the saved comparison report."""
+    import datetime as _dt
+
+    from roadflow.plans import reports as report_jobs
+
+    comparison = io.read_report(spark, report_dir_for(spark, base_dir), "model_comparison", COMPARISON_SCHEMA)
+    return report_jobs.kpi_summary(spark, base_dir, comparison=comparison, analysis_engine="Apache Spark",
+                                   run_time=_dt.datetime.now())
+
+
+def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, save, reload and re-score each model kind; one row per saved model.
+
+    Covers the volume forest, the dense network, the autoencoder, the
+    per-site scalers and the category index. ``identical`` says whether the
+    reloaded model reproduces the original's output on the same rows.
+    """
+    root = new_work_dir(spark, "models")
+    results = []
+    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).persist()
+    model, rows = train_volume_forest(current, load_table(spark, base_dir, "sites"))
+    forest.save(model, f"{root}/volume_forest")
+    again = forest.load(f"{root}/volume_forest")
+    test = rows.where(F.col("split") == "test")
+    a = forest.predict(model, test).select("location_id", "datetime", F.col("prediction").alias("a"))
+    b = forest.predict(again, test).select("location_id", "datetime", F.col("prediction").alias("b"))
+    results.append(("volume_forest", f"{root}/volume_forest", a.join(b, ["location_id", "datetime"])))
+
+    dense_rows = TS.minmax_scale(TS.chronological_split(TS.feature_matrix(_series(spark, base_dir))),
+                                 TS.FORECAST_FEATURES).where(F.col("label_lo").isNotNull()).persist()
+    fitted = neural.fit(dense_rows.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
+                        "features", "label_scaled", DENSE_EPOCHS, DENSE_BATCH, seed=SEED)
+    neural.save(fitted, spark, f"{root}/dense")
+    reloaded = neural.load(spark, f"{root}/dense")
+    probe = dense_rows.where(F.col("split") == "test")
+    a = neural.score(probe, fitted, "features", "a").select("location_id", "datetime", "a")
+    b = neural.score(probe, reloaded, "features", "b").select("location_id", "datetime", "b")
+    results.append(("dense", f"{root}/dense", a.join(b, ["location_id", "datetime"])))
+
+    scored, ae = autoencoder_scores(spark, base_dir)
+    neural.save(ae, spark, f"{root}/autoencoder")
+    ae_again = neural.load(spark, f"{root}/autoencoder")
+    same_weights = all(np.array_equal(ae["params"][k], ae_again["params"][k]) for k in ae["params"])
+
+    scalers = TS.fit_minmax(dense_rows.select("location_id", "label", "split"), ["label"],
+                            where=F.col("split") == "train")
+    scalers.write.mode("overwrite").parquet(f"{root}/scalers")
+    index = MF.index_categories(current)
+    index.write.mode("overwrite").parquet(f"{root}/category_index")
+
+    out = []
+    for name, path, pair in results:
+        stats = pair.agg(F.count(F.lit(1)).alias("n"),
+                         F.count(F.when(F.col("a") != F.col("b"), 1)).alias("diff")).first()
+        out.append((name, path, int(stats["n"]), stats["diff"] == 0))
+    out.append(("autoencoder", f"{root}/autoencoder", scored.count(), bool(same_weights)))
+    for name, df in [("scalers", scalers), ("category_index", index)]:
+        saved = spark.read.parquet(f"{root}/{name}")
+        same = saved.exceptAll(df).count() == 0 and df.exceptAll(saved).count() == 0
+        out.append((name, f"{root}/{name}", saved.count(), same))
+    current.unpersist()
+    dense_rows.unpersist()
+    return spark.createDataFrame(out, "model string, path string, rows bigint, identical boolean")
+
+
+def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved report set for serving, one row per report with its rows as JSON.
+
+    When no report set has been saved for these tables yet, the batch run
+    builds one first. A report missing from the set comes back empty.
+    """
+    report_dir = report_dir_for(spark, base_dir)
+    if not io.read_manifest(spark, report_dir):
+        run_traffic_reports(spark, base_dir, report_dir)
+    out = None
+    for name, schema in REPORT_SCHEMAS.items():
+        part = io.report_as_json(io.read_report(spark, report_dir, name, schema), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+REPORT_SCHEMAS = {
+    "dataset_summary": T.StructType([T.StructField("total_records", T.LongType()),
+                                     T.StructField("locations", T.LongType()), T.StructField("years", T.LongType()),
+                                     T.StructField("features", T.IntegerType()),
+                                     T.StructField("first_hour", T.TimestampNTZType()),
+                                     T.StructField("last_hour", T.TimestampNTZType())]),
+    "hourly_traffic": T.StructType([T.StructField("hour", T.IntegerType()),
+                                    T.StructField("avg_traffic", T.DoubleType()),
+                                    T.StructField("avg_speed", T.DoubleType()), T.StructField("avg_occ", T.DoubleType()),
+                                    T.StructField("max_traffic", T.IntegerType()), T.StructField("records", T.LongType())]),
+    "peak_hours": T.StructType([T.StructField("day_of_week", T.IntegerType()), T.StructField("hour", T.IntegerType()),
+                                T.StructField("avg_traffic", T.DoubleType()), T.StructField("day_name", T.StringType())]),
+    "weather_impact": T.StructType([T.StructField("weather_main", T.StringType()),
+                                    T.StructField("avg_traffic", T.DoubleType()),
+                                    T.StructField("avg_speed", T.DoubleType()),
+                                    T.StructField("occurrences", T.LongType())]),
+    "heatmap": T.StructType([T.StructField("day_of_week", T.IntegerType()), T.StructField("hour", T.IntegerType()),
+                             T.StructField("avg_traffic", T.DoubleType()), T.StructField("avg_occ", T.DoubleType()),
+                             T.StructField("day_name", T.StringType()), T.StructField("congestion", T.StringType())]),
+    "model_metrics": T.StructType([T.StructField("rmse", T.DoubleType()), T.StructField("mae", T.DoubleType()),
+                                   T.StructField("r2", T.DoubleType()), T.StructField("model", T.StringType()),
+                                   T.StructField("num_trees", T.IntegerType()),
+                                   T.StructField("total_rows", T.LongType()), T.StructField("locations", T.LongType()),
+                                   T.StructField("feature_importances", T.ArrayType(T.StructType([
+                                       T.StructField("feature", T.StringType()),
+                                       T.StructField("importance", T.DoubleType())])))]),
+}
