@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from roadflow.operators import enrich as E
 from roadflow.operators.current import current_readings, distinct_readings
 from roadflow.operators.joins import lookup_join
+from roadflow.session import new_work_dir
+from roadflow.sources.csv import read_readings_csv, write_readings_csv
 from roadflow.sources.tables import load_table
 
 
@@ -133,3 +135,15 @@ def enrich_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.enrich(readings, load_table(spark, base_dir, "sites"),
                     load_table(spark, base_dir, "holidays"),
                     load_table(spark, base_dir, "weather_conditions"))
+
+
+def export_readings_csv_to(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the enriched readings as CSV under ``path`` and read them back typed."""
+    enriched = enrich_readings(spark, base_dir)
+    write_readings_csv(enriched, path)
+    return read_readings_csv(spark, path, enriched.schema)
+
+
+def export_readings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched readings exported as CSV (header, 37 fixed columns) to a fresh folder."""
+    return export_readings_csv_to(spark, base_dir, new_work_dir(spark, "readings-csv"))
