@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ("location_id", "datetime")
@@ -20,24 +20,23 @@ VERSION = ("loaded_at", "reading_id")
 def current_readings(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(location_id, datetime)``, both non-NULL: its latest version.
 
-    Implemented as a grouped ``max`` of a struct led by (loaded_at,
-    reading_id). Unlike a ranking window, the aggregate runs a partial
-    (map-side) step first, so a key with very many copies is collapsed before
-    the shuffle instead of landing whole in one task. ``columns`` limits the
-    carried columns so the scan reads only what the caller needs.
+    Ranks the versions of a key by (loaded_at, reading_id) descending and
+    keeps rank 1. Spark plans this as a per-task top-1 before the shuffle
+    (a partial window group limit) and a final top-1 after it, so a key
+    with very many copies is collapsed on the map side instead of landing
+    whole in one task. ``columns`` limits the carried columns so the scan
+    reads only what the caller needs.
     """
     if columns is None:
         columns = readings.columns
-    carried = [c for c in columns if c not in KEY and c not in VERSION]
     version = [c for c in VERSION if c in readings.columns]
-    latest = (
-        readings
-        .where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.max(F.struct(*version, *carried)).alias("_v"))
-    )
-    out = [F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns]
-    return latest.select(*out)
+    needed = list(dict.fromkeys([*KEY, *version, *columns]))
+    w = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in version])
+    return (readings.select(*needed)
+            .where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
+            .withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1)
+            .select(*columns))
 
 
 def distinct_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -31,14 +31,21 @@ def _mean_volume(places: int = 1) -> F.Column:
 
 
 def dataset_summary(current: DataFrame, feature_count: int) -> DataFrame:
-    """Record, site and year counts, column count and time span, one row."""
-    return current.agg(
-        F.count(F.lit(1)).alias("total_records"),
+    """Record, site and year counts, column count and time span, one row.
+
+    Counts per (site, year) first, so the exact distinct counts run over
+    that small table rather than over every reading.
+    """
+    per = (current.groupBy("location_id", F.year("datetime").alias("_year"))
+           .agg(F.count(F.lit(1)).alias("_n"), F.min("datetime").alias("_first"),
+                F.max("datetime").alias("_last")))
+    return per.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_records"),
         F.count_distinct("location_id").alias("locations"),
-        F.count_distinct(F.year("datetime")).alias("years"),
+        F.count_distinct("_year").alias("years"),
         F.lit(feature_count).cast("int").alias("features"),
-        F.min("datetime").alias("first_hour"),
-        F.max("datetime").alias("last_hour"),
+        F.min("_first").alias("first_hour"),
+        F.max("_last").alias("last_hour"),
     )
 
 
