@@ -101,3 +101,16 @@ def cyclic_hour(hour, period: int = 24) -> tuple[Column, Column]:
     """(sin, cos) of 2*pi*hour/period, evaluated in that order."""
     angle = F.lit(2.0) * F.lit(3.141592653589793) * _c(hour).cast("double") / F.lit(float(period))
     return F.sin(angle), F.cos(angle)
+
+
+TIME_TEXT_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def parse_datetime(text) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; NULL for other forms or impossible times.
+
+    The format check comes first because a plain cast also accepts bare
+    dates and other layouts; the cast then rejects dates such as 02-31.
+    """
+    t = _c(text)
+    return F.when(t.rlike(TIME_TEXT_FORMAT), t.try_cast("timestamp_ntz"))

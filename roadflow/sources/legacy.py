@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions import calendar as cal
+
 # Splits on commas outside double quotes (an even number of quotes follows).
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-TIME_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INTEGER_FORMAT = r"^[+-]?\d+$"
 
 REASON_SHORT_ROW = "short_row"
@@ -41,7 +42,7 @@ def parse_positional(lines: DataFrame, time_pos: int = 0, volume_pos: int = 8,
     df = lines.withColumn("_fields", fields)
     t = _field(F.col("_fields"), time_pos)
     v = F.trim(_field(F.col("_fields"), volume_pos))
-    ts = F.when(t.rlike(TIME_FORMAT), t.try_cast("timestamp_ntz"))
+    ts = cal.parse_datetime(t)
     vol = F.when(v.rlike(INTEGER_FORMAT), v.try_cast("long"))
     df = df.withColumn("datetime", ts).withColumn("traffic_volume", vol)
     reason = (F.when(F.col("line_no") == 1, "header")

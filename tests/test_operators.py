@@ -159,3 +159,20 @@ def test_model_comparison_scores_shared_keys_only(spark):
     got = {r.model: r for r in EV.compare_models({"rf": a, "dnn": b, "lstm": None}).collect()}
     assert set(got) == {"rf", "dnn"}
     assert got["rf"].test_rows == 1 and got["rf"].rmse == 2.0 and got["dnn"].rmse == 0.0
+
+
+def test_selection_helpers(spark):
+    from roadflow.functions.calendar import parse_datetime
+    from roadflow.operators import select as S
+
+    df = spark.createDataFrame([("A", 1.0, None), ("B", None, 2.0)], "location_id string, a double, b double")
+    assert S.filter_location(df, "A").count() == 1
+    projected = S.select_features(df, ["b", "missing", "a"]).collect()
+    assert projected[0] == (None, 0, 1.0)
+    assert S.drop_incomplete(df, ["a"]).count() == 1
+    arrays = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 2.0, 6.0])], "x array<double>, r array<double>")
+    assert arrays.select(S.reconstruction_error(F.col("x"), F.col("r"))).first()[0] == 3.0
+    texts = spark.createDataFrame([("2018-02-28 10:00:00",), ("2018-02-31 10:00:00",), ("2018-02-28",),
+                                   ("2018-02-28T10:00:00",)], "t string")
+    got = [r[0] for r in texts.select(parse_datetime("t")).collect()]
+    assert got == [dt.datetime(2018, 2, 28, 10), None, None, None]
