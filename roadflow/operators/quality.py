@@ -160,19 +160,29 @@ def present_hours(readings: DataFrame) -> DataFrame:
 def outage_runs(readings: DataFrame) -> DataFrame:
     """Maximal runs of absent hours between each site's first and last present hour.
 
-    Works on distinct present hours, so a site's window holds at most one row
-    per hour of its active span however many raw rows it has.
+    Gap boundaries are found with anti-joins on (site, hour + 1) and
+    (site, hour - 1), which shuffle on the fine site-hour key. Only the
+    boundary rows (two per gap) are then paired in time order, so no step
+    orders a whole site's history.
     """
     hours = present_hours(readings)
-    w = Window.partitionBy("location_id").orderBy("hour")
-    prev = F.lag("hour").over(w)
-    gaps = hours.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
-    gap_hours = (cal.epoch_seconds(F.col("hour")) - cal.epoch_seconds(F.col("_prev"))) / 3600 - 1
-    return (gaps.withColumn("hours", gap_hours.cast("long")).where(F.col("hours") >= 1)
-            .select("location_id",
-                    cal.hours_before(F.col("_prev"), -1).alias("gap_start"),
-                    cal.hours_before(F.col("hour"), 1).alias("gap_end"),
-                    "hours"))
+    bounds = hours.groupBy("location_id").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    present = hours.select("location_id", F.col("hour").alias("t"))
+    after = hours.select("location_id", cal.hours_before(F.col("hour"), -1).alias("t"))
+    before = hours.select("location_id", cal.hours_before(F.col("hour"), 1).alias("t"))
+    starts = (after.join(present, ["location_id", "t"], "left_anti")
+              .join(bounds, "location_id").where(F.col("t") < F.col("_last"))
+              .select("location_id", "t", F.lit(0).alias("kind")))
+    ends = (before.join(present, ["location_id", "t"], "left_anti")
+            .join(bounds, "location_id").where(F.col("t") > F.col("_first"))
+            .select("location_id", "t", F.lit(1).alias("kind")))
+    edges = starts.unionByName(ends)
+    w = Window.partitionBy("location_id").orderBy("t", "kind")
+    paired = (edges.withColumn("gap_end", F.lead("t").over(w))
+              .where(F.col("kind") == 0)
+              .select("location_id", F.col("t").alias("gap_start"), "gap_end"))
+    span = (cal.epoch_seconds(F.col("gap_end")) - cal.epoch_seconds(F.col("gap_start"))) / 3600 + 1
+    return paired.withColumn("hours", span.cast("long"))
 
 
 def densify_hourly(readings: DataFrame) -> DataFrame:
