@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import calendar as cal
 from roadflow.functions import labels
-from roadflow.functions.rounding import mean_half_up, round_ratio_half_up
+from roadflow.functions.rounding import mean_half_up
 from roadflow.operators import enrich as E
 from roadflow.operators.joins import lookup_join
 from roadflow.schema import LANE_CAPACITY
