@@ -271,3 +271,32 @@ def kpi_summary(summary: DataFrame, hourly: DataFrame, slot: DataFrame,
         "total_records", "locations", "overall_avg", "peak_hour", "peak_day", "peak_volume",
         "model_r2", "model_rmse", F.lit(analysis_engine).cast("string").alias("analysis_engine"),
         F.lit(stamp).cast("string").alias("last_updated"))
+
+
+def site_weekly_trend(current: DataFrame) -> DataFrame:
+    """Per site and ISO week (starting Monday): readings, usable-volume total and mean,
+    and the change of the total from the site's previous week with readings.
+
+    The ordering window runs over the weekly aggregate (one row per site-week).
+    """
+    week_start = F.date_sub(F.col("datetime").cast("date"), cal.weekday_of("datetime"))
+    weeks = (current.groupBy("location_id", week_start.alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("readings"),
+                  F.coalesce(F.sum(_usable().cast("long")), F.lit(0)).alias("total_volume"),
+                  _mean_volume().alias("avg_traffic")))
+    w = Window.partitionBy("location_id").orderBy("week_start")
+    prev = F.lag("total_volume").over(w)
+    return weeks.withColumn("change_pct", F.when(prev > 0, (F.col("total_volume") - prev) * 100.0 / prev))
+
+
+def incident_impact(current: DataFrame) -> DataFrame:
+    """Per road: mean speed and mean usable volume in hours with and without a logged incident."""
+    df = current.where(F.col("incident_flag").isNotNull())
+    inc = F.col("incident_flag") == 1
+    return (df.groupBy(labels.road_key(F.col("road")).alias("road"))
+            .agg(F.count(F.when(inc, 1)).alias("incident_hours"),
+                 F.count(F.when(~inc, 1)).alias("normal_hours"),
+                 mean_half_up(F.when(inc, F.col("avg_speed_kmh")), 1).alias("incident_speed"),
+                 mean_half_up(F.when(~inc, F.col("avg_speed_kmh")), 1).alias("normal_speed"),
+                 mean_half_up(F.when(inc, _usable()), 1, integral=True).alias("incident_traffic"),
+                 mean_half_up(F.when(~inc, _usable()), 1, integral=True).alias("normal_traffic")))

@@ -206,3 +206,14 @@ def minmax_scale(rows: DataFrame, columns: Sequence[str], label: str = "label",
                      scaled(label).alias("label_scaled"),
                      F.col(label).alias("label"),
                      F.col(f"{label}__lo").alias("label_lo"), F.col(f"{label}__hi").alias("label_hi"))
+
+
+def stuck_volume_hours(current: DataFrame, repeats: int = 2) -> DataFrame:
+    """Readings whose usable, non-zero volume equals that of each of the ``repeats``
+    previous hours: a detector that stopped updating. Returns location_id,
+    datetime and the repeated volume."""
+    df = with_hour_offsets(_usable_current(current), ["_vol"], range(1, repeats + 1))
+    same = F.col("_vol").isNotNull() & (F.col("_vol") != 0)
+    for k in range(1, repeats + 1):
+        same = same & (F.col(f"_vol__{k}") == F.col("_vol"))
+    return df.where(same).select("location_id", "datetime", F.col("_vol").alias("traffic_volume"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import reports as R
 from roadflow.operators.current import current_readings
+from roadflow.operators.timeseries import stuck_volume_hours
 from roadflow.schema import READINGS_COLUMNS
 from roadflow.sources.tables import load_table
 
@@ -110,6 +111,21 @@ def speed_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
                              load_table(spark, base_dir, "weather_conditions"))
 
 
+def site_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly volume per site and its change from the previous week."""
+    return R.site_weekly_trend(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]))
+
+
+def incident_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speed and volume in incident hours against other hours, per road."""
+    return R.incident_impact(_current(spark, base_dir))
+
+
+def stuck_sensor_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings whose non-zero volume repeats the two previous hours exactly."""
+    return stuck_volume_hours(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]))
+
+
 def kpi_summary(spark: SparkSession, base_dir: str, comparison: DataFrame | None = None,
                 analysis_engine: str = "Apache Spark", run_time: _dt.datetime | None = None) -> DataFrame:
     """Dashboard summary: totals, overall mean, busiest slot, lag-forest scores.
