@@ -124,10 +124,12 @@ STANDARD_REPORTS = ["dataset_summary", "hourly_traffic", "peak_hours", "location
 def run_traffic_reports(spark: SparkSession, base_dir: str, report_dir: str) -> DataFrame:
     """The batch analytics run: load readings once, compute six reports and the forest, save all.
 
-    Current readings are persisted once and feed every report and the model.
+    Current readings are computed once and checkpointed to the shared
+    folder; every report and the model read that copy.
     The seven reports are published together, replacing the previous set.
     """
-    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).persist()
+    shared_dir(spark)
+    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).checkpoint(eager=True)
     try:
         sites = load_table(spark, base_dir, "sites")
         model, rows = train_volume_forest(current, sites)
