@@ -27,8 +27,11 @@ CARRIED = -1
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Twice the shuffle partitions, so that what a bucket holds is as bounded as a partition."""
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """As many as shuffle partitions, so that what a bucket holds is as bounded as a partition.
+
+    Every chunk sends a row to every bucket, so neither may be many more.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def chunked(docs: DataFrame, chunks: int) -> DataFrame:

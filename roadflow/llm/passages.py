@@ -133,7 +133,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, chunks: int | N
     repeat each other. A null text has no words and stays null. A text without
     repeated words stays as it is. Columns of the two added names are replaced.
 
-    ``chunks`` (default: four for each shuffle partition) sets how many parts
+    ``chunks`` (default: two for each shuffle partition) sets how many parts
     the documents are worked on in; a task holds the text of one.
     """
     if window < PERIOD:
