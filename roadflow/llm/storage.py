@@ -14,5 +14,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor that is lost costs a read, not the work behind it.
     """
     path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
