@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.storage import stored
+
 SKIPPABLE_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -96,8 +98,8 @@ def write_archives(pages: DataFrame, dictionary: bytes, min_payload: int = 0, ar
     ``archive_bytes`` before compression. Other columns are left out.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    # Rows of a table get the same numbers whichever columns are read.
-    rows = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_digest", F.unhex(F.sha1("html")))
+    # Written once, so that both sides of the join see the same row numbers.
+    rows = stored(rows.withColumns({"_row": F.monotonically_increasing_id(), "_digest": F.unhex(F.sha1("html"))}), "pages")
     rank = F.struct(F.col("page_id").isNull(), F.col("page_id"), F.col("_row"))
     firsts = (rows.where(F.octet_length("html") >= min_payload).groupBy("_digest").agg(F.min(rank).alias("_first"))
               .select("_digest", F.col("_first._row").alias("_first_row"), F.col("_first.page_id").alias("_first_page")))
