@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadflow.llm import language, mixing, packing, passages, similar
 from roadflow.llm.queries import tokenizer_file
 from roadflow.llm.storage import stored
+from roadflow.operators.joins import lookup_join
 from roadflow.sources.tables import load_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -30,10 +31,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that similar texts connect (runs of five words, 80 %)."""
-    linked = similar.link_similar(docs, words=5, percent=80)
-    kept = linked.where("document = component").select(F.col("document").alias("_document")).distinct()
+    linked = stored(similar.link_similar(docs, words=5, percent=80).select("document", "component"), "groups")
+    dropped = linked.where("document <> component").select(F.col("document").alias("_document")).distinct()
     numbered = docs.withColumn("_document", similar.document_number())
-    return numbered.join(kept, "_document").dropDuplicates(["_document"]).select(*docs.columns)
+    kept = lookup_join(numbered, stored(dropped, "dropped"), "_document", "left_anti")
+    # Rows that repeat an id are few; only they need to meet.
+    repeated = stored(linked.groupBy("document").count().where("count > 1").select(
+        F.col("document").alias("_document")), "repeated")
+    return (lookup_join(kept, repeated, "_document", "left_anti").unionByName(
+        lookup_join(kept, repeated, "_document", "left_semi").dropDuplicates(["_document"])).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from roadflow.llm.components import connected_components
 from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, bucket_count, chunked, joined, received
 from roadflow.llm.storage import stored
-from roadflow.llm.text import mixed, run_hashes, split_words
+from roadflow.llm.text import mixed, run_hashes, sized, split_words
+from roadflow.operators.joins import lookup_join
 
 SETS, CELLS = 0, 1
-SKETCH_BITS = 2048
-#: Cells with fewer shingles say little; a few may be left out, for as many more cells.
-FULL_CELL = 2
-_FOUND = ("document bigint, doc_id bigint, n_shingles bigint, class_id bigint, cells binary, sketch binary, "
-          "shingles binary")
+#: A sketch has at least so many bits, and four for each shingle, as a power of two.
+LEAST_BITS = 512
+_FOUND = "document bigint, doc_id bigint, n_shingles bigint, class_id bigint, cells binary, sketch binary"
 
 
 def document_number(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -39,10 +38,12 @@ def document_number(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 @lru_cache(maxsize=8)
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Least set size of each band, and the cells and spare cells of the sets that begin there.
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Least set size of each band, the cells and spare cells of the sets that begin there, and a full cell's size.
 
     The larger of two similar sets lies in the band of the smaller or the next.
+    Cells with fewer shingles than a full one say little. As many as there are
+    spare cells may be left out; twice as many are spare as chance makes light.
     """
     starts = [1]
     while starts[-1] < 1 << 40:
@@ -50,8 +51,11 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.array(starts)
     small = starts[1:] - 1
     differ = (100 - percent) * (small + small * 100 // percent) // (100 + percent)
-    spare = np.where(differ > 0, np.ceil(differ * 0.06).astype(np.int64) + 1, 0)
-    return starts[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare
+    held = percent / (100 - percent)     # shingles in a cell, on average
+    light = {full: np.exp(-held) * (1 + held * (full - 1)) for full in (1, 2)}
+    full = 2 if light[2] < 0.05 else 1
+    spare = np.where(differ > 0, np.ceil(differ * 2 * light[full]).astype(np.int64) + 1, 0)
+    return starts[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare, full
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -73,7 +77,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 def cell_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the cells that each set is looked up by, and the set of each."""
-    starts, cells, spare = _bands(percent)
+    starts, cells, spare, full = _bands(percent)
     sizes = np.array([len(s) for s in sets], np.int64)
     if not sizes.sum():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -95,7 +99,7 @@ def cell_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         parity[cell[begins]] = np.bitwise_xor.reduceat(tokens, begins)
         owner = np.repeat(np.arange(len(used)), number)
         place = np.arange(len(owner)) - offset[owner]
-        light = held < FULL_CELL
+        light = held < full
         # Similar sets agree in more cells than they may leave out, unless too many are light.
         many = np.bincount(owner[light], minlength=len(used)) > spare[group[used]]
         taken = ~light | many[owner]
@@ -108,9 +112,36 @@ def cell_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
 
 
 def bit_sketch(tokens: np.ndarray) -> bytes:
-    """Parity of the hashes that fall on each of ``SKETCH_BITS`` bits."""
-    places = (mixed(tokens) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).tobytes()
+    """Parity of the hashes that fall on each bit."""
+    bits = max(LEAST_BITS, 1 << int(4 * len(tokens) - 1).bit_length())
+    places = (mixed(tokens) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).tobytes()
+
+
+def sketches_near(sketches: list[bytes], sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs (a, b) of sketches may belong to sets that meet the similarity.
+
+    The bits that differ are at most the shingles that differ. Of sketches of
+    two lengths the longer one is folded: its halves' exclusive or is the
+    sketch of half the length.
+    """
+    near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    lengths = np.array([len(s) for s in sketches])
+    common = np.minimum(lengths[a], lengths[b]) if len(a) else a
+    for length in np.unique(common[near]):
+        pairs = np.flatnonzero(near & (common == length))
+        used, place = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        rows = np.empty((len(used), length), np.uint8)
+        for row, i in enumerate(used):
+            rows[row] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint8).reshape(-1, length), axis=0)
+        rows = rows.view(np.uint64)
+        step = max(1, (16 << 20) // int(length))
+        for low in range(0, len(pairs), step):
+            some = np.arange(low, min(low + step, len(pairs)))
+            apart = np.bitwise_count(rows[place[some]] ^ rows[place[len(pairs) + some]]).sum(axis=1, dtype=np.int64)
+            total = sizes[a[pairs[some]]] + sizes[b[pairs[some]]]
+            near[pairs[some]] = apart * (100 + percent) <= (100 - percent) * total
+    return near
 
 
 def _answer(kind: int, keys: list[bytes], checks: list[bytes], counts: list[bytes]) -> list[bytes]:
@@ -154,8 +185,8 @@ class _Chunk:
 def candidate_sets(docs: DataFrame, words: int, percent: int, chunks: int | None = None) -> DataFrame:
     """A row for each document with its class, the smallest document that has the same shingles.
 
-    The first document of a class also gets its cells that others share, its
-    sketch and its shingles, if there is such a cell.
+    The first document of a class also gets its cells that others share and its
+    sketch, if there is such a cell.
     """
     buckets = bucket_count(docs)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", document_number().alias("document"))
@@ -175,12 +206,10 @@ def candidate_sets(docs: DataFrame, words: int, percent: int, chunks: int | None
         order = np.argsort(chunk.owner[shared], kind="stable")
         cells = np.split(chunk.cells[chunk.cell[shared]][order],
                          np.searchsorted(chunk.owner[shared][order], np.arange(1, len(chunk.first))))
-        extra = [[None] * table.num_rows for _ in range(3)]
+        extra = [[None] * table.num_rows for _ in range(2)]
         for i, (row, own) in enumerate(zip(chunk.first, cells)):
             if len(own) and classes[i] == chunk.ids[row]:
-                tokens = chunk.sets[row]
-                for column, value in zip(extra, (own.tobytes(), bit_sketch(tokens), tokens.tobytes())):
-                    column[row] = value
+                extra[0][row], extra[1][row] = own.tobytes(), bit_sketch(chunk.sets[row])
         return pa.Table.from_arrays(
             [table.column("document"), table.column("doc_id"), pa.array([len(s) for s in chunk.sets], pa.int64()),
              pa.array(classes[chunk.which]), *(pa.array(c, pa.binary()) for c in extra)],
@@ -197,8 +226,28 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(owner)], names=["cell", "class_id"])
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) of classes whose sets meet the similarity."""
+def _near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of classes that their sketches don't rule out."""
+    @F.arrow_udf("boolean")
+    def near(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for a, b, n_a, n_b in columns:
+            at = np.arange(len(a))
+            yield pa.array(sketches_near(a.to_pylist() + b.to_pylist(), np.append(n_a.to_numpy(), n_b.to_numpy()),
+                                         at, at + len(a), percent))
+
+    sides = [sets.select(F.col("class_id").alias(k), F.col("sketch").alias(f"of_{k}"),
+                         F.col("n_shingles").alias(f"n_{k}")) for k in "ab"]
+    return (pairs.join(sides[0], "a").join(sides[1], "b").where(near("of_a", "of_b", "n_a", "n_b")).select("a", "b"))
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of documents whose shingle sets meet the similarity."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized(batches, "text"):
+            found = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())],
+                                             names=["document", "shingles"])
+
     @F.arrow_udf("boolean")
     def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in columns:
@@ -209,8 +258,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 out.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.array(out, pa.bool_())
 
-    sides = [sets.select(F.col("class_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("of_a", "of_b")).select("a", "b")
+    pairs = stored(pairs, "pairs")
+    needed = stored(pairs.select(F.col("a").alias("document")).union(pairs.select("b")).distinct(), "needed")
+    texts = lookup_join(docs.select(document_number().alias("document"), "text"), needed, "document", "left_semi")
+    found = stored(texts.mapInArrow(sets, "document bigint, shingles binary"), "shingles")
+    sides = [found.select(F.col("document").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("of_a", "of_b")).select("a", "b").distinct()
 
 
 def _close_pairs(percent: int):
@@ -218,23 +271,16 @@ def _close_pairs(percent: int):
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell")
         cell, ids, component, n = (table.column(c).to_numpy() for c in ("cell", "class_id", "component", "n_shingles"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(cell), -1)
+        sketches = table.column("sketch").to_pylist()
         stop = np.searchsorted(cell, cell, side="right")
-        a_out, b_out = [], []
+        found = [np.zeros((2, 0), np.int64)]
         at, step = np.arange(len(cell)), 1
         while len(at := at[at + step < stop[at]]):
-            for low in range(0, len(at), 1 << 15):
-                a = at[low:low + (1 << 15)]
-                b = a + step
-                total = n[a] + n[b]
-                fits = (component[a] != component[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
-                a, b, total = a[fits], b[fits], total[fits]
-                apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-                near = apart * (100 + percent) <= (100 - percent) * total
-                a_out.append(np.minimum(ids[a[near]], ids[b[near]]))
-                b_out.append(np.maximum(ids[a[near]], ids[b[near]]))
+            a = at[component[at] != component[at + step]]
+            near = sketches_near(sketches, n, a, a + step, percent)
+            found.append(np.sort(np.stack([ids[a[near]], ids[a[near] + step]]), axis=0))
             step += 1
-        found = np.unique(np.stack([np.concatenate(x) if x else ids[:0] for x in (a_out, b_out)]), axis=1)
+        found = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": found[0], "b": found[1]})
 
     return pairs
@@ -257,13 +303,13 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     connected yet.
     """
     found = stored(candidate_sets(docs, words, percent), "shingle-sets")
-    sets = found.where("cells IS NOT NULL").select("class_id", "n_shingles", "sketch", "cells", "shingles")
+    sets = found.where("cells IS NOT NULL").select("class_id", "n_shingles", "sketch", "cells")
     cells = stored(sets.select("class_id", "cells").mapInArrow(_cell_rows, "cell bigint, class_id bigint"), "cells")
 
     leaders = cells.groupBy("cell").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last")).where("b < last")
     first = (cells.join(leaders, "cell").where("class_id > b").groupBy(F.col("class_id").alias("a"), "b").count()
              .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
-    links = stored(similar_pairs(first, sets, percent), "similar")
+    links = stored(similar_pairs(_near_pairs(first, sets, percent), docs, words, percent), "similar")
     groups = connected_components(links)
 
     labelled = cells.join(groups, cells["class_id"] == groups["node"], "left").select(
@@ -272,7 +318,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     open_cells = labelled.join(split.select("cell"), "cell").join(sets.select("class_id", "n_shingles", "sketch"), "class_id")
     close = (open_cells.groupBy(F.pmod("cell", F.lit(4 * bucket_count(docs))))
              .applyInArrow(_close_pairs(percent), "a bigint, b bigint").distinct())
-    more = similar_pairs(close, sets, percent)
+    more = similar_pairs(close, docs, words, percent)
     groups = connected_components(links.unionByName(more))
 
     unknown = F.lit(1 << 62)
