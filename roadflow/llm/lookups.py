@@ -26,12 +26,13 @@ _ANSWER_SCHEMA = pa.schema([(CHUNK, pa.int32()), ("kind", pa.int32()), ("bucket"
 CARRIED = -1
 
 
-def bucket_count(df: DataFrame) -> int:
-    """As many as shuffle partitions, so that what a bucket holds is as bounded as a partition.
+def parts(df: DataFrame, chunks_each: int = 4) -> tuple[int, int]:
+    """How many chunks and buckets: ``chunks_each`` chunks for every shuffle partition.
 
-    Every chunk sends a row to every bucket, so neither may be many more.
+    Every chunk sends a row to every bucket, so more chunks mean fewer buckets.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks_each * partitions, max(1, 2 * partitions // chunks_each)
 
 
 def chunked(docs: DataFrame, chunks: int) -> DataFrame:

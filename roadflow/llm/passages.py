@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from roadflow.llm.lookups import (ASKS, CHUNK, answered, ask, bucket_count, carried, carry, chunked, joined,
+from roadflow.llm.lookups import (ASKS, CHUNK, answered, ask, carried, carry, chunked, joined, parts,
                                   received)
 from roadflow.llm.text import mixed, run_hashes, split_words
 
@@ -124,7 +124,7 @@ def _cut(text: str, drop: np.ndarray, starts: np.ndarray) -> str:
     return b"".join(parts).decode()
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 13, chunks: int | None = None) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` with every repeated word cut from ``text``; adds ``n_words`` and ``n_removed``.
 
     A word is repeated if it lies in ``window`` consecutive words that a
@@ -132,15 +132,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, chunks: int | N
     null ``doc_id`` counts as the largest; documents with equal ids don't
     repeat each other. A null text has no words and stays null. A text without
     repeated words stays as it is. Columns of the two added names are replaced.
-
-    ``chunks`` (default: two for each shuffle partition) sets how many parts
-    the documents are worked on in; a task holds the text of one.
     """
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
-    buckets = bucket_count(docs)
-    parts = chunked(docs, chunks or 2 * buckets).groupBy(CHUNK)
+    chunks, buckets = parts(docs)
+    grouped = chunked(docs, chunks).groupBy(CHUNK)
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         chunk = _Chunk(table, window)
@@ -175,6 +172,6 @@ def without_repeated_passages(docs: DataFrame, window: int = 13, chunks: int | N
         return (out.append_column("n_words", pa.array(chunk.words.counts.astype(np.int64)))
                 .append_column("n_removed", pa.array(removed.astype(np.int64))))
 
-    anchors = answered(parts.applyInArrow(ask_anchors, ASKS), _repeated_anchors)
-    windows = answered(parts.cogroup(anchors.groupBy(CHUNK)).applyInArrow(ask_windows, ASKS), _earlier_windows)
-    return parts.cogroup(windows.groupBy(CHUNK)).applyInArrow(cut, schema)
+    anchors = answered(grouped.applyInArrow(ask_anchors, ASKS), _repeated_anchors)
+    windows = answered(grouped.cogroup(anchors.groupBy(CHUNK)).applyInArrow(ask_windows, ASKS), _earlier_windows)
+    return grouped.cogroup(windows.groupBy(CHUNK)).applyInArrow(cut, schema)

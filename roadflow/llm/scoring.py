@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, bucket_count, chunked, joined, received
+from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, chunked, joined, parts, received
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, split_words
 
@@ -59,7 +59,7 @@ def _corpus_counts(kind: int, keys: list[bytes], checks: list[bytes], counts: li
     return [part.tobytes() for part in np.split(total, ends[:-1])]
 
 
-def corpus_counts(docs: DataFrame, chunks: int | None = None) -> DataFrame:
+def corpus_counts(docs: DataFrame) -> DataFrame:
     """Count every token and pair of tokens of ``docs`` over the rows where ``training`` is true.
 
     ``docs`` has doc_id, text (null: empty) and training. A row for each: its
@@ -68,9 +68,10 @@ def corpus_counts(docs: DataFrame, chunks: int | None = None) -> DataFrame:
     tokens, which adds up to the vocabulary), and the training count of each
     token and of each pair that ends there, as packed 32-bit floats.
     """
-    buckets = bucket_count(docs)
+    # A bucket gets most of the distinct tokens and pairs, so there are more of them than usual.
+    chunks, buckets = parts(docs, chunks_each=2)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "training")
-    parts = chunked(rows, chunks or 2 * buckets).groupBy(CHUNK)
+    grouped = chunked(rows, chunks).groupBy(CHUNK)
 
     def questions(table: pa.Table) -> pa.Table:
         codes, pairs, first = _chunk_tokens(table)
@@ -102,8 +103,8 @@ def corpus_counts(docs: DataFrame, chunks: int | None = None) -> DataFrame:
         return pa.Table.from_arrays([table.column("doc_id"), table.column("training"), pa.array(np.diff(first)),
                                      *map(pa.array, sums), *packed], names=names)
 
-    answers = answered(parts.applyInArrow(questions, ASKS), _corpus_counts)
-    return parts.cogroup(answers.groupBy(CHUNK)).applyInArrow(counted, COUNTED)
+    answers = answered(grouped.applyInArrow(questions, ASKS), _corpus_counts)
+    return grouped.cogroup(answers.groupBy(CHUNK)).applyInArrow(counted, COUNTED)
 
 
 def _contexts(counts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
-from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, bucket_count, chunked, joined, received
+from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, chunked, joined, parts, received
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, run_hashes, sized, split_words
 from roadflow.operators.joins import lookup_join
@@ -182,15 +182,15 @@ class _Chunk:
         return np.bincount(self.cell, minlength=len(self.cells)) > 1
 
 
-def candidate_sets(docs: DataFrame, words: int, percent: int, chunks: int | None = None) -> DataFrame:
+def candidate_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """A row for each document with its class, the smallest document that has the same shingles.
 
     The first document of a class also gets its cells that others share and its
     sketch, if there is such a cell.
     """
-    buckets = bucket_count(docs)
+    chunks, buckets = parts(docs)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", document_number().alias("document"))
-    parts = chunked(rows, chunks or 2 * buckets).groupBy(CHUNK)
+    grouped = chunked(rows, chunks).groupBy(CHUNK)
 
     def questions(table: pa.Table) -> pa.Table:
         chunk, number = _Chunk(table, words, percent), table.column(CHUNK)[0].as_py()
@@ -215,8 +215,8 @@ def candidate_sets(docs: DataFrame, words: int, percent: int, chunks: int | None
              pa.array(classes[chunk.which]), *(pa.array(c, pa.binary()) for c in extra)],
             names=[field.split()[0] for field in _FOUND.split(", ")])
 
-    answers = answered(parts.applyInArrow(questions, ASKS), _answer)
-    return parts.cogroup(answers.groupBy(CHUNK)).applyInArrow(found, _FOUND)
+    answers = answered(grouped.applyInArrow(questions, ASKS), _answer)
+    return grouped.cogroup(answers.groupBy(CHUNK)).applyInArrow(found, _FOUND)
 
 
 def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +316,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         "cell", "class_id", F.coalesce("component", "class_id").alias("component"))
     split = labelled.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_cells = labelled.join(split.select("cell"), "cell").join(sets.select("class_id", "n_shingles", "sketch"), "class_id")
-    close = (open_cells.groupBy(F.pmod("cell", F.lit(4 * bucket_count(docs))))
+    close = (open_cells.groupBy(F.pmod("cell", F.lit(parts(docs)[0])))
              .applyInArrow(_close_pairs(percent), "a bigint, b bigint").distinct())
     more = similar_pairs(close, docs, words, percent)
     groups = connected_components(links.unionByName(more))
