@@ -41,7 +41,7 @@ def capacity(lanes, lane_capacity: int = LANE_CAPACITY) -> Column:
 def weather_class(col) -> Column:
     """Weather class key: trimmed, first letter upper case, the rest lower case."""
     t = F.trim(_c(col))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(t.substr(F.lit(2), F.length(t))))
 
 
 def desc_key(col) -> Column:

@@ -55,7 +55,7 @@ def write_curated(curated: DataFrame, rejected: DataFrame, target_dir: str) -> t
     curated_path = f"{target_dir.rstrip('/')}/readings"
     quarantine_path = f"{target_dir.rstrip('/')}/quarantine"
     (curated.withColumn("year", F.year("datetime"))
-     .write.mode("overwrite").partitionBy("year").parquet(curated_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(curated_path))
     rejected.write.mode("overwrite").parquet(quarantine_path)
     return curated_path, quarantine_path
 

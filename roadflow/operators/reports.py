@@ -145,8 +145,8 @@ def site_hour_profile(current: DataFrame) -> DataFrame:
 
 def _with_total(agg: DataFrame, total: DataFrame) -> DataFrame:
     """Attach a one-row total to every row of a small aggregate."""
-    return lookup_join(agg.withColumn("_one", F.lit(1)), total.withColumn("_one", F.lit(1)),
-                       "_one", "left").drop("_one")
+    return agg.withColumn("_one", F.lit(1)).join(
+        F.broadcast(total.withColumn("_one", F.lit(1))), "_one", "left").drop("_one")
 
 
 def road_stats(current: DataFrame) -> DataFrame:

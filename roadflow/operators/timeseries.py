@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import calendar as cal
 from roadflow.functions import labels
-from roadflow.operators.joins import lookup_join
 
 H = cal.SECONDS_PER_HOUR
 LAGS = (1, 2, 3, 6, 12, 24)
@@ -163,7 +162,7 @@ def chronological_split(rows: DataFrame, fraction: float = 0.8, key: str = "loca
                   wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
               .drop("_c"))
-    df = lookup_join(df, counts, [key, "_b"], "inner")
+    df = df.join(counts, [key, "_b"])
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts))
     cutoff = F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(fraction).cast("decimal(10,6)"))
     return (df.withColumn("split", F.when(rank <= cutoff, "train").otherwise("test"))
@@ -200,7 +199,7 @@ def minmax_scale(rows: DataFrame, columns: Sequence[str], label: str = "label",
     scaled label, and the per-key lo/hi of the label for undoing it.
     """
     stats = fit_minmax(rows, [*columns, label], key, F.col("split") == "train")
-    df = lookup_join(rows, stats, key, "left")
+    df = rows.join(stats, key, "left")
     return df.select(key, "datetime", "split",
                      F.array(*[scaled(c) for c in columns]).alias("features"),
                      scaled(label).alias("label_scaled"),

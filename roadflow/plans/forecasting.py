@@ -17,7 +17,6 @@ from roadflow.operators import predict as P
 from roadflow.operators import reports as R
 from roadflow.operators import timeseries as TS
 from roadflow.operators.current import current_readings
-from roadflow.operators.joins import lookup_join
 from roadflow.schema import READINGS_COLUMNS
 from roadflow.session import new_work_dir, shared_dir
 from roadflow.sources import reports as io
@@ -170,13 +169,17 @@ def _series(spark: SparkSession, base_dir: str) -> DataFrame:
 def dense_predictions(spark: SparkSession, base_dir: str, epochs: int = DENSE_EPOCHS,
                       batch: int = DENSE_BATCH) -> tuple[DataFrame, dict]:
     rows = TS.chronological_split(TS.feature_matrix(_series(spark, base_dir)))
-    scaled = TS.minmax_scale(rows, TS.FORECAST_FEATURES).where(F.col("label_lo").isNotNull()).persist()
+    every = TS.minmax_scale(rows, TS.FORECAST_FEATURES).persist()
+    scaled = every.where(F.col("label_lo").isNotNull())
     fitted = neural.fit(scaled.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
                         "features", "label_scaled", epochs, batch, seed=SEED)
     test = neural.score(scaled.where(F.col("split") == "test"), fitted, "features", "_pred")
     out = test.select("location_id", "datetime", "label",
                       TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
-    return out, fitted
+    # Sites without training rows have no scale, so no forecast either.
+    unscaled = every.where(F.col("label_lo").isNull() & (F.col("split") == "test")).select(
+        "location_id", "datetime", "label", F.lit(None).cast("double").alias("prediction"))
+    return out.unionByName(unscaled), fitted
 
 
 def dense_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +208,7 @@ def scaled_windows(windows: DataFrame) -> DataFrame:
                   F.array(*[F.max(f"hi{j}") for j in range(STEP_FEATURES)]).alias("_hi"),
                   F.min(F.col("label").cast("double")).alias("label_lo"),
                   F.max(F.col("label").cast("double")).alias("label_hi")))
-    df = lookup_join(windows, stats, "location_id", "inner")
+    df = windows.join(stats, "location_id", "left")
 
     def scale_step(s):
         return F.transform(s, lambda v, j: F.when(F.col("_hi")[j] == F.col("_lo")[j], F.lit(0.0))
@@ -224,8 +227,7 @@ def lstm_predictions(spark: SparkSession, base_dir: str, epochs: int = LSTM_EPOC
     data = scaled_windows(windows).persist()
     spec = ("lstm", TS.SEQUENCE_LENGTH, STEP_FEATURES, 64, 32)
     fitted = neural.fit(data.where(F.col("split") == "train"), spec, "x", "label_scaled", epochs, batch, seed=SEED)
-    test = neural.score(data.where(F.col("split") == "test").drop("x").join(
-        data.select("location_id", "datetime", "x"), ["location_id", "datetime"]), fitted, "x", "_pred")
+    test = neural.score(data.where((F.col("split") == "test") & F.col("label_lo").isNotNull()), fitted, "x", "_pred")
     preds = test.select("location_id", "datetime", "label",
                         TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
     return preds, data, fitted
@@ -254,7 +256,7 @@ def autoencoder_scores(spark: SparkSession, base_dir: str, epochs: int = AUTOENC
     rows = cur.where(labels.is_usable_volume(F.col("traffic_volume"))
                      & F.col("temp_celsius").isNotNull() & F.col("rain_1h").isNotNull())
     stats = TS.fit_minmax(rows, AUTOENCODER_INPUTS)
-    x = lookup_join(rows, stats, "location_id", "left").select(
+    x = rows.join(stats, "location_id", "left").select(
         "location_id", "datetime", F.array(*[TS.scaled(c) for c in AUTOENCODER_INPUTS]).alias("x")).persist()
     fitted = neural.fit(x, ("autoencoder", len(AUTOENCODER_INPUTS), 8), "x", None, epochs, batch, seed=SEED)
     scored = neural.score(x, fitted, "x", "error", mode="reconstruction_error").drop("x")
@@ -266,7 +268,7 @@ def autoencoder_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     scored, _ = autoencoder_scores(spark, base_dir)
     scored = scored.persist()
     thresholds = scored.groupBy("location_id").agg(F.percentile("error", 0.95).alias("threshold"))
-    out = lookup_join(scored, thresholds, "location_id", "left").withColumn(
+    out = scored.join(thresholds, "location_id", "left").withColumn(
         "anomaly", F.col("error") > F.col("threshold"))
     counts = out.groupBy("location_id").agg(F.count(F.when(F.col("anomaly"), 1)).alias("anomalies"),
                                             F.count(F.lit(1)).alias("rows"))
@@ -364,12 +366,9 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved report set for serving, one row per report with its rows as JSON.
 
-    When no report set has been saved for these tables yet, the batch run
-    builds one first. A report missing from the set comes back empty.
+    It only loads: a report that was never saved comes back empty.
     """
     report_dir = report_dir_for(spark, base_dir)
-    if not io.read_manifest(spark, report_dir):
-        run_traffic_reports(spark, base_dir, report_dir)
     out = None
     for name, schema in REPORT_SCHEMAS.items():
         part = io.report_as_json(io.read_report(spark, report_dir, name, schema), name)

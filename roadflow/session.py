@@ -6,6 +6,7 @@ Operators never configure the session; only entry points call these helpers.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,11 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is ``spark.checkpoint.dir`` as the cluster configures it. Only when
-    it is unset (a local run) does this pick a fresh local folder and record
-    it in the session, so every later call agrees.
+    it is unset in a local run does this pick a fresh local folder and record
+    it in the session, so every later call agrees. On a cluster the executors
+    would not see such a folder, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="roadflow-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

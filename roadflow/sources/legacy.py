@@ -25,7 +25,7 @@ def _field(fields: Column, pos: int) -> Column:
     """Field ``pos`` without surrounding quotes; doubled quotes inside become one."""
     raw = F.try_element_at(fields, F.lit(pos + 1))
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, 2, 1 << 20), '"$', "")
+    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw)), '"$', "")
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
