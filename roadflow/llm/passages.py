@@ -145,8 +145,6 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                    chunk.shared_anchors(), np.zeros((len(chunk.anchors), 0), np.uint8))
 
     def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({}).select([]) if not answers.num_rows else carry(0, b"").slice(0, 0)
         number, chunk = table.column(CHUNK)[0].as_py(), _Chunk(table, window)
         repeated = received(answers, ANCHORS, buckets, chunk.anchors, bool)
         chunk.candidates(repeated)
