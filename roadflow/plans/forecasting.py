@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from roadflow.functions import labels
 from roadflow.models import evaluate as EV
 from roadflow.models import features as MF
-from roadflow.models import forest, neural
+from roadflow.models import deep_forest, forest, neural
 from roadflow.operators import predict as P
 from roadflow.operators import reports as R
 from roadflow.operators import timeseries as TS
@@ -106,8 +106,9 @@ def lag_forest_predictions(spark: SparkSession, base_dir: str, trees: int = LAG_
                                 "clouds_all"])
     rows = TS.chronological_split(TS.feature_matrix(current))
     rows = rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in TS.FORECAST_FEATURES]))
-    model = forest.fit_forest(rows.where(F.col("split") == "train"), trees, depth, SEED, feature_subset="all")
-    return forest.predict(model, rows.where(F.col("split") == "test")).select(
+    model = deep_forest.fit_deep_forest(rows.where(F.col("split") == "train"), trees, depth,
+                                        ["location_id", "datetime"], SEED)
+    return deep_forest.predict_deep_forest(model, rows.where(F.col("split") == "test")).select(
         "location_id", "datetime", "label", "prediction")
 
 
@@ -289,7 +290,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
                    "lstm": lstm_predictions(spark, base_dir)[0]}
     result = EV.compare_models(predictions)
     io.write_json_report(result, report_dir_for(spark, base_dir), "model_comparison")
-    return result
+    return io.read_report(spark, report_dir_for(spark, base_dir), "model_comparison", COMPARISON_SCHEMA)
 
 
 COMPARISON_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("test_rows", T.LongType()),
