@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,11 +85,19 @@ def volume_forest_metrics(model, rows: DataFrame, current: DataFrame, trees: int
 def volume_forest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the volume forest, save it, and save and return its metrics report."""
     current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).persist()
-    model, rows = train_volume_forest(current, load_table(spark, base_dir, "sites"))
-    forest.save(model, new_work_dir(spark, "volume-forest"))
-    metrics = volume_forest_metrics(model, rows, current, VOLUME_FOREST_TREES)
-    io.write_json_report(metrics, report_dir_for(spark, base_dir), "model_metrics")
-    return metrics
+    try:
+        model, rows = train_volume_forest(current, load_table(spark, base_dir, "sites"))
+        forest.save(model, new_work_dir(spark, "volume-forest"))
+        metrics = volume_forest_metrics(model, rows, current, VOLUME_FOREST_TREES)
+        return _saved(metrics, report_dir_for(spark, base_dir), "model_metrics")
+    finally:
+        current.unpersist()
+
+
+def _saved(result: DataFrame, report_dir: str, name: str) -> DataFrame:
+    """Save a report and return it as saved, so that it is worked out once."""
+    io.write_json_report(result, report_dir, name)
+    return io.read_report(result.sparkSession, report_dir, name, result.schema)
 
 
 def volume_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,22 +108,24 @@ def volume_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         "location_id", "datetime", "label", "prediction")
 
 
-def lag_forest_predictions(spark: SparkSession, base_dir: str, trees: int = LAG_FOREST_TREES,
-                           depth: int = LAG_FOREST_DEPTH) -> DataFrame:
-    current = current_readings(load_table(spark, base_dir, "readings"),
-                               ["location_id", "datetime", "traffic_volume", "temp_celsius", "rain_1h",
-                                "clouds_all"])
-    rows = TS.chronological_split(TS.feature_matrix(current))
-    rows = rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in TS.FORECAST_FEATURES]))
-    model = deep_forest.fit_deep_forest(rows.where(F.col("split") == "train"), trees, depth,
-                                        ["location_id", "datetime"], SEED)
-    return deep_forest.predict_deep_forest(model, rows.where(F.col("split") == "test")).select(
-        "location_id", "datetime", "label", "prediction")
+def lag_forest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's lag features as an array, with label and time-ordered split."""
+    rows = TS.chronological_split(TS.feature_matrix(_series(spark, base_dir)))
+    return rows.select("location_id", "datetime", "split", "label",
+                       F.array(*[F.col(c).cast("double") for c in TS.FORECAST_FEATURES]).alias("features"))
+
+
+def fit_lag_forest(rows: DataFrame, trees: int = LAG_FOREST_TREES,
+                   depth: int = LAG_FOREST_DEPTH) -> deep_forest.DeepForest:
+    return deep_forest.fit_deep_forest(rows.where(F.col("split") == "train"), trees, depth,
+                                       ["location_id", "datetime"], SEED)
 
 
 def lag_forest_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour forecasts of the lag-feature forest for every site's test hours."""
-    return lag_forest_predictions(spark, base_dir)
+    rows = lag_forest_rows(spark, base_dir)
+    return deep_forest.predict_deep_forest(fit_lag_forest(rows), rows.where(F.col("split") == "test")).select(
+        "location_id", "datetime", "label", "prediction")
 
 
 STANDARD_REPORTS = ["dataset_summary", "hourly_traffic", "peak_hours", "location_stats", "weather_impact",
@@ -126,14 +137,15 @@ def run_traffic_reports(spark: SparkSession, base_dir: str, report_dir: str) ->
 
     Current readings are computed once and checkpointed to the shared
     folder; every report and the model read that copy.
-    The seven reports are published together, replacing the previous set.
+    The seven reports and the model are published together, replacing the previous set.
     """
     shared_dir(spark)
     current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).checkpoint(eager=True)
     try:
         sites = load_table(spark, base_dir, "sites")
         model, rows = train_volume_forest(current, sites)
-        forest.save(model, f"{report_dir.rstrip('/')}/models/volume_forest")
+        model_dir = f"{report_dir.rstrip('/')}/volume_forest/{uuid.uuid4().hex}"
+        forest.save(model, model_dir)
         reports = {
             "dataset_summary": R.dataset_summary(current, len(READINGS_COLUMNS)),
             "hourly_traffic": R.hourly_traffic(current),
@@ -143,7 +155,7 @@ def run_traffic_reports(spark: SparkSession, base_dir: str, report_dir: str) ->
             "heatmap": R.congestion_heatmap(current),
             "model_metrics": volume_forest_metrics(model, rows, current, VOLUME_FOREST_TREES),
         }
-        written = io.write_reports(reports, report_dir)
+        written = io.write_reports(reports, report_dir, {"volume_forest": model_dir})
     finally:
         current.unpersist()
     counts = [(name, spark.read.json(path).count()) for name, path in written.items()]
@@ -167,25 +179,32 @@ def _series(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_readings(load_table(spark, base_dir, "readings"), SERIES_COLUMNS)
 
 
-def dense_predictions(spark: SparkSession, base_dir: str, epochs: int = DENSE_EPOCHS,
-                      batch: int = DENSE_BATCH) -> tuple[DataFrame, dict]:
+def dense_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaled lag features and labels of every site; written once for training and scoring."""
+    shared_dir(spark)
     rows = TS.chronological_split(TS.feature_matrix(_series(spark, base_dir)))
-    every = TS.minmax_scale(rows, TS.FORECAST_FEATURES).persist()
-    scaled = every.where(F.col("label_lo").isNotNull())
-    fitted = neural.fit(scaled.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
-                        "features", "label_scaled", epochs, batch, seed=SEED)
-    test = neural.score(scaled.where(F.col("split") == "test"), fitted, "features", "_pred")
-    out = test.select("location_id", "datetime", "label",
-                      TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
-    # Sites without training rows have no scale, so no forecast either.
-    unscaled = every.where(F.col("label_lo").isNull() & (F.col("split") == "test")).select(
-        "location_id", "datetime", "label", F.lit(None).cast("double").alias("prediction"))
-    return out.unionByName(unscaled), fitted
+    return TS.minmax_scale(rows, TS.FORECAST_FEATURES).withColumnRenamed("features", "x").checkpoint(eager=True)
+
+
+def fit_dense(rows: DataFrame, epochs: int = DENSE_EPOCHS, batch: int = DENSE_BATCH) -> dict:
+    return neural.fit(rows.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
+                      "x", "label_scaled", epochs, batch, seed=SEED)
+
+
+def network_forecasts(rows: DataFrame, fitted: dict) -> DataFrame:
+    """Forecasts in vehicles per hour for the test rows; NULL for sites without training rows, which have no scale."""
+    test, known = rows.where(F.col("split") == "test"), F.col("label_lo").isNotNull()
+    scored = neural.score(test.where(known), fitted, "x", "_scaled").withColumn(
+        "prediction", TS.unscaled(F.col("_scaled"), F.col("label_lo"), F.col("label_hi")))
+    unknown = test.where(~known).withColumn("prediction", F.lit(None).cast("double"))
+    columns = ["location_id", "datetime", "label", "prediction"]
+    return scored.select(*columns).unionByName(unknown.select(*columns))
 
 
 def dense_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour forecasts of the dense network for every site's test hours."""
-    return dense_predictions(spark, base_dir)[0]
+    rows = dense_rows(spark, base_dir)
+    return network_forecasts(rows, fit_dense(rows))
 
 
 STEP_FEATURES = len(TS.SEQUENCE_FEATURES)
@@ -222,52 +241,67 @@ def scaled_windows(windows: DataFrame) -> DataFrame:
               .drop("_lo", "_hi", "window"))
 
 
-def lstm_predictions(spark: SparkSession, base_dir: str, epochs: int = LSTM_EPOCHS,
-                     batch: int = LSTM_BATCH) -> tuple[DataFrame, DataFrame, dict]:
+def lstm_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaled windows and labels of every site; written once for training and scoring."""
+    shared_dir(spark)
     windows = TS.chronological_split(TS.sequence_windows(_series(spark, base_dir)))
-    data = scaled_windows(windows).persist()
+    return scaled_windows(windows).checkpoint(eager=True)
+
+
+def fit_lstm(rows: DataFrame, epochs: int = LSTM_EPOCHS, batch: int = LSTM_BATCH) -> dict:
     spec = ("lstm", TS.SEQUENCE_LENGTH, STEP_FEATURES, 64, 32)
-    fitted = neural.fit(data.where(F.col("split") == "train"), spec, "x", "label_scaled", epochs, batch, seed=SEED)
-    test = neural.score(data.where((F.col("split") == "test") & F.col("label_lo").isNotNull()), fitted, "x", "_pred")
-    preds = test.select("location_id", "datetime", "label",
-                        TS.unscaled(F.col("_pred"), F.col("label_lo"), F.col("label_hi")).alias("prediction"))
-    return preds, data, fitted
+    return neural.fit(rows.where(F.col("split") == "train"), spec, "x", "label_scaled", epochs, batch, seed=SEED)
 
 
-def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-site test scores of the recurrent forecaster; the results are saved as a report."""
-    preds, data, _ = lstm_predictions(spark, base_dir)
-    counts = (data.groupBy("location_id")
+def lstm_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-hour forecasts of the recurrent network for every site's test windows."""
+    rows = lstm_rows(spark, base_dir)
+    return network_forecasts(rows, fit_lstm(rows))
+
+
+def lstm_scores(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per site: training and test windows, and the scores of its predictions (NULL if it has none)."""
+    counts = (rows.groupBy("location_id")
               .agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_windows"),
                    F.count(F.when(F.col("split") == "test", 1)).alias("test_windows")))
-    scores = EV.regression_scores(preds, by=["location_id"]).drop("n")
-    result = counts.join(scores, "location_id", "left").select(
+    scores = EV.regression_scores(predictions.where(F.col("prediction").isNotNull()), by=["location_id"]).drop("n")
+    return counts.join(scores, "location_id", "left").select(
         "location_id", "train_windows", "test_windows", "rmse", "mae", "r2")
-    io.write_json_report(result, report_dir_for(spark, base_dir), "lstm_results")
-    return result
+
+
+def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site test scores of the recurrent forecaster; the results are saved as a report."""
+    rows = lstm_rows(spark, base_dir)
+    return _saved(lstm_scores(rows, network_forecasts(rows, fit_lstm(rows))),
+                  report_dir_for(spark, base_dir), "lstm_results")
 
 
 AUTOENCODER_INPUTS = ["traffic_volume", "temp_celsius", "rain_1h"]
 
 
-def autoencoder_scores(spark: SparkSession, base_dir: str, epochs: int = AUTOENCODER_EPOCHS,
-                       batch: int = AUTOENCODER_BATCH) -> tuple[DataFrame, dict]:
-    """Scored rows (location_id, datetime, error) and the fitted autoencoder."""
+def autoencoder_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaled inputs of every usable reading; written once for training and scoring."""
+    shared_dir(spark)
     cur = _series(spark, base_dir)
     rows = cur.where(labels.is_usable_volume(F.col("traffic_volume"))
                      & F.col("temp_celsius").isNotNull() & F.col("rain_1h").isNotNull())
-    stats = TS.fit_minmax(rows, AUTOENCODER_INPUTS)
-    x = rows.join(stats, "location_id", "left").select(
-        "location_id", "datetime", F.array(*[TS.scaled(c) for c in AUTOENCODER_INPUTS]).alias("x")).persist()
-    fitted = neural.fit(x, ("autoencoder", len(AUTOENCODER_INPUTS), 8), "x", None, epochs, batch, seed=SEED)
-    scored = neural.score(x, fitted, "x", "error", mode="reconstruction_error").drop("x")
-    return scored, fitted
+    return rows.join(TS.fit_minmax(rows, AUTOENCODER_INPUTS), "location_id", "left").select(
+        "location_id", "datetime", F.array(*[TS.scaled(c) for c in AUTOENCODER_INPUTS]).alias("x")
+        ).checkpoint(eager=True)
+
+
+def fit_autoencoder(rows: DataFrame, epochs: int = AUTOENCODER_EPOCHS, batch: int = AUTOENCODER_BATCH) -> dict:
+    return neural.fit(rows, ("autoencoder", len(AUTOENCODER_INPUTS), 8), "x", None, epochs, batch, seed=SEED)
+
+
+def reconstruction_errors(rows: DataFrame, fitted: dict) -> DataFrame:
+    return neural.score(rows, fitted, "x", "error", mode="reconstruction_error").drop("x")
 
 
 def autoencoder_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every usable reading's reconstruction error, its site's 95th-percentile threshold and flag."""
-    scored, _ = autoencoder_scores(spark, base_dir)
-    scored = scored.persist()
+    rows = autoencoder_rows(spark, base_dir)
+    scored = reconstruction_errors(rows, fit_autoencoder(rows)).checkpoint(eager=True)
     thresholds = scored.groupBy("location_id").agg(F.percentile("error", 0.95).alias("threshold"))
     out = scored.join(thresholds, "location_id", "left").withColumn(
         "anomaly", F.col("error") > F.col("threshold"))
@@ -279,18 +313,17 @@ def autoencoder_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_anomalies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k readings the autoencoder reconstructs worst, ranked."""
-    scored, _ = autoencoder_scores(spark, base_dir)
-    return EV.top_k(scored, k).select("rank", "location_id", "datetime", "error")
+    rows = autoencoder_rows(spark, base_dir)
+    return EV.top_k(reconstruction_errors(rows, fit_autoencoder(rows)), k).select(
+        "rank", "location_id", "datetime", "error")
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag forest, dense network and LSTM scored on their shared test hours; saved as a report."""
-    predictions = {"rf": lag_forest_predictions(spark, base_dir),
-                   "dnn": dense_predictions(spark, base_dir)[0],
-                   "lstm": lstm_predictions(spark, base_dir)[0]}
-    result = EV.compare_models(predictions)
-    io.write_json_report(result, report_dir_for(spark, base_dir), "model_comparison")
-    return io.read_report(spark, report_dir_for(spark, base_dir), "model_comparison", COMPARISON_SCHEMA)
+    predictions = {"rf": lag_forest_forecast(spark, base_dir),
+                   "dnn": dense_forecaster(spark, base_dir),
+                   "lstm": lstm_predictions(spark, base_dir)}
+    return _saved(EV.compare_models(predictions), report_dir_for(spark, base_dir), "model_comparison")
 
 
 COMPARISON_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("test_rows", T.LongType()),
@@ -309,58 +342,60 @@ def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                    run_time=_dt.datetime.now())
 
 
+def _saved_model(name: str, path: str, model, again, rows: DataFrame,
+                 score: Callable[..., DataFrame], out: str = "prediction") -> tuple[str, str, int, bool]:
+    """Whether a model and its reloaded copy score ``rows`` alike."""
+    keys = ["location_id", "datetime"]
+    both = (score(model, rows).select(*keys, F.col(out).alias("a"))
+            .join(score(again, rows).select(*keys, F.col(out).alias("b")), keys))
+    found = both.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("a").eqNullSafe(F.col("b"))).alias("other")).first()
+    return name, path, found.n, found.other == 0
+
+
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, save, reload and re-score each model kind; one row per saved model.
+    """Fit, save, reload and re-score each model; one row per saved model.
 
-    Covers the volume forest, the dense network, the autoencoder, the
-    per-site scalers and the category index. ``identical`` says whether the
-    reloaded model reproduces the original's output on the same rows.
+    Covers both forests, the three networks, the per-site scalers and the
+    category index. ``identical`` says whether the reloaded model gives the
+    original's output on the same rows.
     """
     root = new_work_dir(spark, "models")
-    results = []
-    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).persist()
+    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS).checkpoint(eager=True)
     model, rows = train_volume_forest(current, load_table(spark, base_dir, "sites"))
-    forest.save(model, f"{root}/volume_forest")
-    again = forest.load(f"{root}/volume_forest")
-    test = rows.where(F.col("split") == "test")
-    a = forest.predict(model, test).select("location_id", "datetime", F.col("prediction").alias("a"))
-    b = forest.predict(again, test).select("location_id", "datetime", F.col("prediction").alias("b"))
-    results.append(("volume_forest", f"{root}/volume_forest", a.join(b, ["location_id", "datetime"])))
-
-    dense_rows = TS.minmax_scale(TS.chronological_split(TS.feature_matrix(_series(spark, base_dir))),
-                                 TS.FORECAST_FEATURES).where(F.col("label_lo").isNotNull()).persist()
-    fitted = neural.fit(dense_rows.where(F.col("split") == "train"), ("dense", len(TS.FORECAST_FEATURES)),
-                        "features", "label_scaled", DENSE_EPOCHS, DENSE_BATCH, seed=SEED)
-    neural.save(fitted, spark, f"{root}/dense")
-    reloaded = neural.load(spark, f"{root}/dense")
-    probe = dense_rows.where(F.col("split") == "test")
-    a = neural.score(probe, fitted, "features", "a").select("location_id", "datetime", "a")
-    b = neural.score(probe, reloaded, "features", "b").select("location_id", "datetime", "b")
-    results.append(("dense", f"{root}/dense", a.join(b, ["location_id", "datetime"])))
-
-    scored, ae = autoencoder_scores(spark, base_dir)
-    neural.save(ae, spark, f"{root}/autoencoder")
-    ae_again = neural.load(spark, f"{root}/autoencoder")
-    same_weights = all(np.array_equal(ae["params"][k], ae_again["params"][k]) for k in ae["params"])
-
-    scalers = TS.fit_minmax(dense_rows.select("location_id", "label", "split"), ["label"],
+    path = f"{root}/volume_forest"
+    forest.save(model, path)
+    out = [_saved_model("volume_forest", path, model, forest.load(path), rows.where(F.col("split") == "test"),
+                        forest.predict)]
+
+    rows, path = lag_forest_rows(spark, base_dir), f"{root}/lag_forest"
+    model = fit_lag_forest(rows)
+    deep_forest.save(model, path)
+    out.append(_saved_model("lag_forest", path, model, deep_forest.load(spark, path),
+                            rows.where(F.col("split") == "test"), deep_forest.predict_deep_forest))
+
+    def forecasts(fitted: dict, rows: DataFrame) -> DataFrame:
+        return network_forecasts(rows, fitted)
+
+    def errors(fitted: dict, rows: DataFrame) -> DataFrame:
+        return reconstruction_errors(rows, fitted)
+
+    for name, load_rows, fit, score, column in [
+            ("dense", dense_rows, fit_dense, forecasts, "prediction"),
+            ("lstm", lstm_rows, fit_lstm, forecasts, "prediction"),
+            ("autoencoder", autoencoder_rows, fit_autoencoder, errors, "error")]:
+        rows, path = load_rows(spark, base_dir), f"{root}/{name}"
+        model = fit(rows)
+        neural.save(model, spark, path)
+        out.append(_saved_model(name, path, model, neural.load(spark, path), rows, score, column))
+
+    scalers = TS.fit_minmax(TS.chronological_split(TS.feature_matrix(current)), [*TS.FORECAST_FEATURES, "label"],
                             where=F.col("split") == "train")
-    scalers.write.mode("overwrite").parquet(f"{root}/scalers")
-    index = MF.index_categories(current)
-    index.write.mode("overwrite").parquet(f"{root}/category_index")
-
-    out = []
-    for name, path, pair in results:
-        stats = pair.agg(F.count(F.lit(1)).alias("n"),
-                         F.count(F.when(F.col("a") != F.col("b"), 1)).alias("diff")).first()
-        out.append((name, path, int(stats["n"]), stats["diff"] == 0))
-    out.append(("autoencoder", f"{root}/autoencoder", scored.count(), bool(same_weights)))
-    for name, df in [("scalers", scalers), ("category_index", index)]:
-        saved = spark.read.parquet(f"{root}/{name}")
-        same = saved.exceptAll(df).count() == 0 and df.exceptAll(saved).count() == 0
-        out.append((name, f"{root}/{name}", saved.count(), same))
-    current.unpersist()
-    dense_rows.unpersist()
+    for name, table in [("scalers", scalers), ("category_index", MF.index_categories(current))]:
+        table, path = table.checkpoint(eager=True), f"{root}/{name}"
+        table.write.parquet(path)
+        again = spark.read.parquet(path)
+        same = again.exceptAll(table).isEmpty() and table.exceptAll(again).isEmpty()
+        out.append((name, path, again.count(), same))
     return spark.createDataFrame(out, "model string, path string, rows bigint, identical boolean")
 
 
