@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions import calendar as cal
 from roadflow.functions import labels
 from roadflow.operators.joins import lookup_join
 
@@ -39,3 +40,28 @@ def predict_requests(requests: DataFrame, profile: DataFrame, factors: DataFrame
     prediction = F.greatest(F.lit(MIN_PREDICTION).cast("long"), base.cast("long")).cast("int")
     return df.select("request_id", prediction.alias("prediction"),
                      labels.volume_class(prediction).alias("congestion"))
+
+
+def next_day_forecast(current: DataFrame, hours: int = 24) -> DataFrame:
+    """Each site's expected volume in the ``hours`` after its latest reading.
+
+    A forecast is the site's mean at that weekday and hour, drawn towards its mean
+    at that hour of any day, and that towards its overall mean, by one reading's
+    weight each. So hours with few readings or none have a forecast too.
+    """
+    volume = labels.usable_volume(F.col("traffic_volume"))
+    slots = (current.groupBy("location_id", cal.weekday_of("datetime").alias("_day"), cal.hour_of("datetime").alias("_hour"))
+             .agg(F.sum(volume).alias("_sum"), F.count(volume).alias("_n"), F.max("datetime").alias("_last")))
+    by_hour = slots.groupBy("location_id", "_hour").agg(F.sum("_sum").alias("_hour_sum"), F.sum("_n").alias("_hour_n"))
+    sites = (slots.groupBy("location_id")
+             .agg((F.sum("_sum") / F.sum("_n")).alias("_mean"), F.max("_last").alias("_last"))
+             .where(F.col("_mean").isNotNull()))
+    ahead = (sites.withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+             .withColumn("datetime", F.col("_last") + F.make_dt_interval(hours=F.col("hours_ahead"))).drop("_last")
+             .withColumn("_day", cal.weekday_of("datetime")).withColumn("_hour", cal.hour_of("datetime")))
+    zero = F.lit(0)
+    hourly = (F.coalesce("_hour_sum", zero) + F.col("_mean")) / (F.coalesce("_hour_n", zero) + 1)
+    return (ahead.join(by_hour, ["location_id", "_hour"], "left")
+            .join(slots.drop("_last"), ["location_id", "_day", "_hour"], "left")
+            .select("location_id", "hours_ahead", "datetime",
+                    ((F.coalesce("_sum", zero) + hourly) / (F.coalesce("_n", zero) + 1)).alias("prediction")))

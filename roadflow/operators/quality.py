@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import calendar as cal
+from roadflow.functions import labels
 from roadflow.operators.current import current_readings
 from roadflow.operators.joins import lookup_join
 from roadflow.schema import LANE_CAPACITY, READINGS_COLUMNS
@@ -202,3 +203,20 @@ def densify_hourly(readings: DataFrame) -> DataFrame:
     return joined.select("location_id", F.col("hour").alias("datetime"),
                          F.col("_v.traffic_volume").alias("traffic_volume"),
                          F.col("_v").isNotNull().alias("present"))
+
+
+def fill_missing_volumes(readings: DataFrame) -> DataFrame:
+    """Each site's whole hourly series; gaps take the mean of the nearest volumes whole weeks before and after.
+
+    Only observed volumes are used. ``source`` is 'observed', 'estimated' or
+    'none'. Work is split by site and hour of the week.
+    """
+    hours = densify_hourly(readings).withColumn("_seen", labels.usable_volume(F.col("traffic_volume")))
+    slot = F.pmod(F.floor(cal.epoch_seconds(F.col("datetime")) / cal.SECONDS_PER_HOUR), F.lit(7 * 24))
+    w = Window.partitionBy("location_id", slot).orderBy("datetime")
+    hours = (hours.withColumn("_before", F.last("_seen", True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_after", F.first("_seen", True).over(w.rowsBetween(1, Window.unboundedFollowing))))
+    estimate = (F.coalesce("_before", "_after").cast("double") + F.coalesce("_after", "_before")) / 2
+    return hours.select("location_id", "datetime", F.coalesce(F.col("_seen").cast("double"), estimate).alias("volume"),
+                        F.when(F.col("_seen").isNotNull(), "observed").when(estimate.isNotNull(), "estimated")
+                        .otherwise("none").alias("source"))

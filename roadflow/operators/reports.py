@@ -17,6 +17,7 @@ from roadflow.functions import labels
 from roadflow.functions.rounding import mean_half_up
 from roadflow.operators import enrich as E
 from roadflow.operators.joins import lookup_join
+from roadflow.operators.timeseries import with_hour_offsets
 from roadflow.schema import LANE_CAPACITY
 
 VOL = "traffic_volume"
@@ -300,3 +301,75 @@ def incident_impact(current: DataFrame) -> DataFrame:
                  mean_half_up(F.when(~inc, F.col("avg_speed_kmh")), 1).alias("normal_speed"),
                  mean_half_up(F.when(inc, _usable()), 1, integral=True).alias("incident_traffic"),
                  mean_half_up(F.when(~inc, _usable()), 1, integral=True).alias("normal_traffic")))
+
+
+def annual_daily_traffic(current: DataFrame) -> DataFrame:
+    """Per site and year: average daily traffic over the months that have a volume for every hour of the week.
+
+    Each hour of the week is averaged first and weighted by how often it occurs
+    in the month, so missing hours don't shift the result.
+    """
+    month = F.trunc(F.col("datetime").cast("date"), "month")
+    slots = (current.where(_usable().isNotNull())
+             .groupBy("location_id", month.alias("_month"), cal.weekday_of("datetime").alias("_day"),
+                      cal.hour_of("datetime").alias("_hour"))
+             .agg(F.avg(VOL).alias("_mean")))
+    days = F.dayofmonth(F.last_day("_month"))
+    fifth = F.pmod(F.col("_day") - cal.weekday_of("_month"), F.lit(7)) < days - 28
+    months = (slots.groupBy("location_id", "_month")
+              .agg(F.count(F.lit(1)).alias("_slots"),
+                   F.sum(F.col("_mean") * F.when(fifth, 5).otherwise(4)).alias("_total"))
+              .where(F.col("_slots") == 7 * 24))
+    return (months.groupBy("location_id", F.year("_month").alias("year"))
+            .agg(F.count(F.lit(1)).cast("int").alias("months"), (F.sum("_total") / F.sum(days)).alias("aadt")))
+
+
+def weather_delay_effect(current: DataFrame, hours: int = 3) -> DataFrame:
+    """Mean volume in each of the first ``hours`` after a weather class begins, and in steady hours (phase 0).
+
+    typical_traffic averages the site's usual volume at the same weekdays and
+    hours, which separates the weather from the time of day.
+    """
+    rows = with_hour_offsets(current.withColumn("weather_main", labels.weather_class(F.col("weather_main"))),
+                             ["weather_main"], range(1, hours + 1))
+    phase, same = None, F.lit(True)
+    for k in range(1, hours + 1):
+        began = same & (F.col(f"weather_main__{k}") != F.col("weather_main"))
+        phase = F.when(began, k) if phase is None else phase.when(began, k)
+        same = same & (F.col(f"weather_main__{k}") == F.col("weather_main"))
+    rows = (rows.withColumn("phase", phase.when(same, 0)).where(F.col("phase").isNotNull() & _usable().isNotNull())
+            .withColumn("day_of_week", cal.weekday_of("datetime")).withColumn("hour", cal.hour_of("datetime")))
+    usual = site_hour_profile(current).select("location_id", "day_of_week", "hour", "avg_traffic")
+    return (rows.join(usual, ["location_id", "day_of_week", "hour"], "left").groupBy("weather_main", "phase")
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg(VOL).alias("avg_traffic"),
+                 F.avg("avg_traffic").alias("typical_traffic")))
+
+
+def site_report(current: DataFrame, location_id: str | None = None) -> DataFrame:
+    """Hourly profile, weekday peaks, weather effect and heatmap of one site, each in reading order.
+
+    Without ``location_id`` it takes the site with the most readings (ties to the
+    first id); an unknown site gives no rows.
+    """
+    if location_id is not None:
+        own = current.where(F.col("location_id") == location_id)
+        site = own.select("location_id").limit(1)
+    else:
+        site = (current.groupBy("location_id").count().orderBy(F.desc("count"), "location_id")
+                .limit(1).select("location_id"))
+        own = current.join(F.broadcast(site), "location_id")     # one row
+    weekday = ["day_of_week", "hour"]
+    parts = [("hourly", hourly_traffic(own), F.format_string("%02d:00", "hour"), ["hour"]),
+             ("peaks", peak_hours(own), F.col("day_name"), weekday),
+             ("weather", weather_impact(own).withColumn("hour", F.lit(None).cast("int")), F.col("weather_main"),
+              [F.desc_nulls_last("avg_traffic"), F.asc_nulls_last("weather_main")]),
+             ("heatmap", congestion_heatmap(own), F.col("day_name"), weekday)]
+    out = None
+    for name, rows, label, order in parts:      # at most 168 rows each, but for weather classes
+        w = Window.partitionBy(F.lit(name)).orderBy(*order)
+        part = rows.select(F.lit(name).alias("report"), F.row_number().over(w).alias("position"),
+                           label.alias("label"), F.col("hour").cast("int").alias("hour"),
+                           F.col("avg_traffic").cast("double").alias("avg_traffic"))
+        out = part if out is None else out.unionByName(part)
+    return (out.withColumn("_one", F.lit(1)).join(F.broadcast(site.withColumn("_one", F.lit(1))), "_one")
+            .select("location_id", "report", "position", "label", "hour", "avg_traffic"))

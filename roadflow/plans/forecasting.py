@@ -43,6 +43,12 @@ def batch_predict_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                               load_table(spark, base_dir, "forecast_factors"))
 
 
+def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected volume of every site in each of the 24 hours after its latest reading."""
+    return P.next_day_forecast(current_readings(load_table(spark, base_dir, "readings"),
+                                                ["location_id", "datetime", "traffic_volume"]))
+
+
 # Current-reading columns the forest and the standard reports need.
 RUN_COLUMNS = ["location_id", "datetime", "traffic_volume", "avg_speed_kmh", "occupancy_pct", "incident_flag",
                "weather_main", "road", "temp_celsius", "rain_1h", "snow_1h", "clouds_all", "humidity",

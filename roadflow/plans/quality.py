@@ -54,3 +54,8 @@ def densify_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free hourly series per site with filled hours marked."""
     cols = ["location_id", "datetime", "loaded_at", "reading_id", "traffic_volume"]
     return Q.densify_hourly(load_table(spark, base_dir, "readings").select(*cols))
+
+
+def fill_missing_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's whole hourly series, with gaps estimated from neighbouring weeks."""
+    return Q.fill_missing_volumes(load_table(spark, base_dir, "readings"))

@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.operators import episodes
 from roadflow.operators import reports as R
 from roadflow.operators.current import current_readings
 from roadflow.operators.timeseries import stuck_volume_hours
@@ -126,6 +127,33 @@ def stuck_sensor_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return stuck_volume_hours(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]))
 
 
+def stuck_sensor_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of hours in which a detector repeats one non-zero volume, to schedule repairs."""
+    return episodes.stuck_volume_runs(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]))
+
+
+def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's traffic jams, with their length and worst use of capacity."""
+    return episodes.congestion_episodes(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]),
+                                        load_table(spark, base_dir, "sites"))
+
+
+def annual_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average daily traffic per site and year, unbiased by missing hours."""
+    return R.annual_daily_traffic(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume"]))
+
+
+def weather_delay_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume in the first hours of a weather class against steady hours."""
+    return R.weather_delay_effect(_current(spark, base_dir, ["location_id", "datetime", "traffic_volume",
+                                                             "weather_main"]))
+
+
+def site_report(spark: SparkSession, base_dir: str, location_id: str | None = None) -> DataFrame:
+    """Four reports on one site (default: that with the most readings) in reading order."""
+    return R.site_report(_current(spark, base_dir), location_id)
+
+
 def kpi_summary(spark: SparkSession, base_dir: str, comparison: DataFrame | None = None,
                 analysis_engine: str = "Apache Spark", run_time: _dt.datetime | None = None) -> DataFrame:
     """Dashboard summary: totals, overall mean, busiest slot, lag-forest scores.
