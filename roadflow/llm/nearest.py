@@ -35,15 +35,15 @@ def _nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nd
     return cell, np.linalg.norm(x - pivots[cell], axis=1)
 
 
-def _least_scores(q: np.ndarray, pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
+def _least_scores(q: np.ndarray, pivots: np.ndarray, others: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
     """For each query a score that at least ``k`` vectors other than itself reach.
 
-    Every pivot is a vector of the data, with a known score; the others of its
-    cell lie within the cell's radius.
+    Every pivot is a vector of the data, with a known score; the ``others`` of
+    a cell, which are no pivots, lie within the cell's radius.
     """
     exact = q @ pivots.T
     bound = np.hstack([exact, exact - np.linalg.norm(q, axis=1)[:, None] * radii])
-    many = np.concatenate([np.ones(len(pivots)), np.maximum(counts - 1, 0)])
+    many = np.concatenate([np.ones(len(pivots)), others])
     order = np.argsort(-bound, axis=1)
     reached = np.cumsum(many[order], axis=1) >= k + 1     # one may be the query itself
     place = reached.argmax(1)
@@ -69,23 +69,26 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 20, pivots: i
     rows = stored(sound.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("bigint"),
                                F.col("vector").cast("array<double>"), F.expr(is_query).alias("query")), "vectors")
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    drawn = rows.orderBy(F.xxhash64("row"), "row").limit(pivots).select("vector").toArrow().to_batches()
+    drawn = rows.orderBy(F.xxhash64("row"), "row").limit(pivots).select("row", "vector").toArrow().to_batches()
     if not drawn:
         return rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
     centres = np.vstack([_matrix(b, width) for b in drawn])
+    centre_rows = np.concatenate([b.column(0).to_numpy() for b in drawn])
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
         for batch in batches:
             cell, away = _nearest_pivot(_matrix(batch, width), centres)
-            counts += np.bincount(cell, minlength=len(centres))
+            # Equal pivots share one cell, so pivots are told by their row.
+            other = ~np.isin(batch.column(0).to_numpy(), centre_rows)
+            counts += np.bincount(cell[other], minlength=len(centres))
             np.maximum.at(radii, cell, away)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres), dtype=np.int32)), pa.array(counts),
                                           pa.array(radii)], names=["cell", "n", "radius"])
 
-    summary = (rows.select("vector").mapInArrow(cells, "cell int, n bigint, radius double").groupBy("cell")
+    summary = (rows.select("row", "vector").mapInArrow(cells, "cell int, n bigint, radius double").groupBy("cell")
                .agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).orderBy("cell").toPandas())
-    sizes, radii = summary["n"].to_numpy(), summary["radius"].to_numpy()
+    others, radii = summary["n"].to_numpy(), summary["radius"].to_numpy()
 
     def block(cell: int, row: np.ndarray, ids: pa.Array, x: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
         numbers = np.array([(i is None, i or 0) for i in ids.to_pylist()], np.int64).reshape(-1, 2)
@@ -98,7 +101,7 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 20, pivots: i
         for batch in batches:
             x = _matrix(batch, width)
             cell, _ = _nearest_pivot(x, centres)
-            least = _least_scores(x, centres, sizes, radii, k)
+            least = _least_scores(x, centres, others, radii, k)
             row = batch.column(0).to_numpy()
             for c in np.unique(cell):
                 own = np.flatnonzero(cell == c)

@@ -150,6 +150,18 @@ def test_nearest_match_all_products(spark):
     assert nearest.nearest_by_product(vectors.limit(0), "true").count() == 0
 
 
+@pytest.mark.parametrize("pivots", [12, 64])
+def test_nearest_among_equal_vectors(spark, pivots):
+    rows = [(i, [9.0, 0.0] if i % 3 == 0 else [float(i % 7), float(i)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    got = nearest.nearest_by_product(vectors, "vec_id % 3 = 0", k=25, pivots=pivots).collect()
+    expected = []
+    for i, q in rows[::3]:
+        best = sorted((-float(np.dot(q, v)), j) for j, v in rows if j != i)[:25]
+        expected += [(i, rank, j, -s) for rank, (s, j) in enumerate(best, 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in got) == sorted(expected)
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark):
     docs = documents(spark, odd_texts()).withColumn("lang", F.lit("en"))
     columns = docs.columns
