@@ -78,22 +78,24 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_language_model(docs: DataFrame, per_language: int = 5000) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
-    About ``per_language`` documents of each language are used (all, if it has
-    fewer), drawn by a hash of their text; that bounds the cost of training,
-    and a rare language keeps all that it has. Priors come from every labelled
-    row. Rows with a null text or lang are left out; without labelled rows the
+    About ``per_language`` distinct texts of each language are used (all, if it
+    has fewer), drawn by their hash; that bounds the cost of training, and a
+    rare language keeps all that it has, however often a text is copied. Priors
+    come from every labelled row. Rows with a null text or lang are left out; without labelled rows the
     model has no language.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
+    found = copies.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts")).collect()
+    sizes, texts = ({r["lang"]: r[k] for r in found} for k in ("n", "texts"))
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES + 1, 0), np.float32), np.zeros(0))
-    if max(sizes.values()) > per_language:
-        share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
+    if max(texts.values()) > per_language:
+        share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / texts[k]))])
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
         labelled = labelled.where(draw < share[F.col("lang")])
-    counts = (labelled.mapInArrow(_feature_counts, "lang string, feature int, n bigint")
+    counts = (labelled.distinct().mapInArrow(_feature_counts, "lang string, feature int, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     found = np.zeros((FEATURES, len(languages)))
     found[counts["feature"], np.searchsorted(languages, counts["lang"].to_numpy(str))] = counts["n"]

@@ -32,6 +32,16 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.score == 0 if r.truth == "und" else 0.3 < r.score <= 1 for r in rows)
 
 
+def test_copies_of_a_text_leave_the_others_in_the_sample(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(spoken(lang, rng), lang) for _ in range(30) for lang in SYLLABLES],
+                                 "text string, lang string")
+    copied = docs.where("lang = 'xa'").limit(1).crossJoin(spark.range(5000)).drop("id")
+    plain, model = (language.fit_language_model(d, per_language=40) for d in (docs, docs.unionByName(copied)))
+    assert (model.log_probs == plain.log_probs).all()
+    assert model.priors[model.languages.index("xa")] > math.log(0.9)
+
+
 def test_no_labelled_texts(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     model = language.fit_language_model(docs)
