@@ -30,12 +30,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that similar texts connect (runs of five words, 80 %)."""
-    linked = stored(similar.link_similar(docs, words=5, percent=80).select("document", "component"), "groups")
-    dropped = linked.where("document <> component").select(F.col("document").alias("_document")).distinct()
-    numbered = docs.withColumn("_document", similar.document_number())
+    """Keep one document of each group that similar texts connect (runs of five words, 80 %): the smallest doc_id.
+
+    Sources may number their documents independently, so a document is told by
+    its doc_id and text together.
+    """
+    numbered = docs.withColumn("_document", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    linked = stored(similar.link_similar(numbered.select(F.col("_document").alias("doc_id"), "text"), words=5, percent=80)
+                    .select("document", "component"), "groups")
+    others = linked.where("document <> component").select(F.col("document").alias("_document"), "component")
+    members = stored(others.union(others.select("component", "component")).distinct(), "members")
+    first = (lookup_join(numbered.select("_document", "doc_id"), members, "_document", "inner").groupBy("component")
+             .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_document")).alias("least")).select("least._document"))
+    dropped = members.select("_document").join(first, "_document", "left_anti")
     kept = lookup_join(numbered, stored(dropped, "dropped"), "_document", "left_anti")
-    # Rows that repeat an id are few; only they need to meet.
+    # Rows that repeat both are few; only they need to meet.
     repeated = stored(linked.groupBy("document").count().where("count > 1").select(
         F.col("document").alias("_document")), "repeated")
     return (lookup_join(kept, repeated, "_document", "left_anti").unionByName(

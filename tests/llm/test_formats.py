@@ -177,6 +177,14 @@ def test_pipeline_keeps_columns_and_drops_copies(spark):
         assert stage(spark, empty, "").count() == 0
 
 
+def test_documents_that_share_an_id_are_kept(spark):
+    rng = random.Random(4)
+    a, b, c = (made_up(80, rng, 5000) for _ in range(3))
+    rows = [(2, f"{a} more"), (1, a), (2, b), (2, c), (2, c), (3, b), (None, f"{c} more")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (2, b), (2, c)])
+
+
 def test_runs_over_stored_tables(spark, sf_tiny):
     packed = corpus_pipeline.run(spark, sf_tiny)
     assert packed.where("offset + length > 1024").count() == 0 and packed.count() > 0
