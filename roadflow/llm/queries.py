@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import (chat, language, mixing, nearest, packing, passages, quality, scoring, similar,
+from roadflow.llm import (chat, language, mixing, nearest, packing, passages, periodic, quality, scoring, similar,
                           warc)
 from roadflow.llm.storage import stored
 from roadflow.sources.tables import load_table
@@ -130,3 +130,17 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
                             for t in column], pa.string())
 
     return cut.select("doc_id", "n_words", "n_removed", words_sha256("text").alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Of every document how many periodic runs it has, the one repeated most often, and digests of runs and other words."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"), least_length=24)
+    # Runs go by start, then period, so the first of equals stays.
+    most = F.reduce("runs", F.lit(None).cast(periodic.RUNS.elementType), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("most", most).select(
+        "doc_id", F.coalesce(F.size("runs"), F.lit(0)).cast("bigint").alias("n_runs"), "most.*",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"))
