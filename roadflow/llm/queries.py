@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import (chat, language, mixing, nearest, packing, passages, periodic, quality, scoring, similar,
-                          warc)
+                          trie, warc)
 from roadflow.llm.storage import stored
 from roadflow.sources.tables import load_table
 
@@ -144,3 +144,47 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
         F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
         F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def _ends_sha256(prefixes: DataFrame) -> DataFrame:
+    """For each whole conversation's key a digest of the ids that end there, ascending and joined by commas.
+
+    The ids of a key are joined in pages first, by ranges of 1024, so that a
+    conversation with very many copies makes few rows; a digest takes its pages
+    one by one.
+    """
+    page = F.floor(F.col("conv_id") / 1024).alias("page")
+    ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
+    pages = prefixes.where("whole").groupBy(*trie.KEY, page).agg(ids.alias("ids"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(found: list[tuple]) -> pa.RecordBatch:
+            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.string()]
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], k) for i, k in enumerate(kinds)],
+                                              names=[*trie.KEY, "ends_sha256"])
+
+        key, digest = None, None
+        for batch in batches:
+            done = []
+            for *at, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                if at == key:
+                    digest.update(b"," + ids.encode())
+                    continue
+                if key:
+                    done.append((*key, digest.hexdigest()))
+                key, digest = at, hashlib.sha256(ids.encode())
+            yield rows(done)
+        if key:
+            yield rows([(*key, digest.hexdigest())])
+
+    return (pages.repartition(*trie.KEY).sortWithinPartitions(*trie.KEY, "page").select(*trie.KEY, "ids")
+            .mapInArrow(digests, "depth int, key_a bigint, key_b bigint, ends_sha256 string"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of conversation beginnings: members, children, leaves and bytes saved by storing each text once."""
+    prefixes = stored(trie.conversation_prefixes(turns, conversations), "prefixes")
+    ends = stored(_ends_sha256(prefixes), "ends")
+    return trie.prefix_tree(prefixes).join(ends, trie.KEY, "left").select(
+        "conv_id", F.col("depth").cast("bigint").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
