@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import (chat, language, mixing, nearest, packing, passages, periodic, quality, scoring, similar,
+from roadflow.llm import (chat, language, lsh_forest, mixing, nearest, packing, passages, periodic, quality, scoring, similar,
                           trie, warc)
 from roadflow.llm.storage import stored
 from roadflow.sources.tables import load_table
@@ -111,6 +111,12 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id")
 
 
+def first_of_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are 85 % alike; the first of each group is kept."""
+    found = lsh_forest.near_duplicates(load_table(spark, base_dir, "documents"), words=5, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of every document; every fifth, by checksum of the id, is held out of the counts."""
     held_out = F.coalesce(id_share(5) == 1, F.lit(False))

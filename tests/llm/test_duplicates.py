@@ -4,7 +4,9 @@ from itertools import combinations
 
 import pytest
 
+from roadflow.llm import lsh_forest
 from roadflow.llm.components import connected_components
+from roadflow.llm.lsh_forest import near_duplicates
 from roadflow.llm.passages import without_repeated_passages
 from roadflow.llm.similar import link_similar
 from tests.llm.texts import documents, odd_texts, words
@@ -38,6 +40,21 @@ def test_components_match_all_pairs(spark, n, percent):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected_components(rows, n, percent)
 
 
+@pytest.mark.parametrize("n,percent,crowded", [(5, 85, 512), (4, 80, 3)])
+def test_forest_matches_all_pairs(spark, monkeypatch, n, percent, crowded):
+    monkeypatch.setattr(lsh_forest, "CROWDED", crowded)
+    rows = odd_texts(11)
+    got = near_duplicates(documents(spark, rows), words=n, percent=percent).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected_components(rows, n, percent)
+
+
+def test_forest_without_ids_or_rows(spark):
+    text = " ".join(f"n{k}" for k in range(60))
+    got = near_duplicates(documents(spark, [(None, text), (3, text), (None, "alone here"), (None, None)])).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (-1, -1), (-1, 3), (3, 3)]
+    assert near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_chain_of_near_copies_is_one_group(spark):
     # Each text shares most words with the next, the first and last share few.
     rows = [(i, " ".join(f"t{k}" for k in range(8 * i, 8 * i + 150))) for i in range(30)]
