@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
-from roadflow.llm.similar import document_number, shingle_sets, similar_pairs
+from roadflow.llm.similar import bit_sketch, document_number, shingle_sets, similar_pairs, sketches_near
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, sized
 
@@ -50,7 +50,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signed(words: int):
-    """Set size, fingerprint and signature of each text."""
+    """Set size, fingerprint, signature and parity sketch of each text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, "text"):
             sets = shingle_sets(batch.column(2), words)
@@ -61,8 +61,9 @@ def _signed(words: int):
             prints = [pa.array(np.array([mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64)
                                .view(np.int64)) for salt in (0x6A09E667F3BCC908, 0x3C6EF372FE94F82B)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()), *prints, pa.array(found, pa.binary())],
-                names=["document", "doc_id", "n_shingles", "print_a", "print_b", "signature"])
+                [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()), *prints, pa.array(found, pa.binary()),
+                 pa.array([bit_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                names=["document", "doc_id", "n_shingles", "print_a", "print_b", "signature", "sketch"])
 
     return rows
 
@@ -161,18 +162,24 @@ def _bytes(signature: str = "signature"):
 
 
 def _compared(percent: int):
-    """Pairs of one group's documents from different components whose signatures may belong to similar sets."""
+    """Pairs of one group's documents from different components that may be similar.
+
+    Signatures rule most pairs out; parity sketches, which bound the difference
+    of two sets from below, also those a little under the wanted similarity.
+    """
     least = _least_agreement(percent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, begins in _whole_groups(batches, ["region", "block", "guests"]):
             ids, component = (table.column(c).to_numpy() for c in ("class_id", "component"))
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
+            sizes, sketches = table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist()
             stop = np.repeat(np.append(begins[1:], len(ids)), np.diff(np.append(begins, len(ids))))
             at, step = np.arange(len(ids)), 1
             while len(at := at[at + step < stop[at]]):
                 a = at[component[at] != component[at + step]]
                 a = a[(marks[a] == marks[a + step]).sum(axis=1) >= least]
+                a = a[sketches_near(sketches, sizes, a, a + step, percent)]
                 found = np.sort(np.stack([ids[a], ids[a + step]]), axis=0)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
@@ -229,7 +236,8 @@ def _open_pairs(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     visits = every.where("component <> main").withColumns(
         {"guests": F.pmod(place, guests), "block": F.explode(F.sequence(F.lit(0), blocks - 1))})
     key = ["region", "block", "guests"]
-    columns = [F.col(c).cast("bigint").alias(c) for c in [*key, "class_id", "component"]] + ["marks"]
+    columns = [F.col(c).cast("bigint").alias(c) for c in [*key, "class_id", "component", "n_shingles"]]
+    columns += ["marks", "sketch"]
     # In a region of one block every row is there already.
     both = members.select(*columns).unionByName(visits.where(blocks > 1).select(*columns))
     return (both.repartition(*key).sortWithinPartitions(*key)
@@ -255,17 +263,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     rows = docs.select(document_number().alias("document"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(rows.mapInArrow(_signed(words), "document bigint, doc_id bigint, n_shingles bigint, print_a bigint, "
-                                                    "print_b bigint, signature binary"), "signatures")
+                                                    "print_b bigint, signature binary, sketch binary"), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("print_a", "print_b", "n_shingles")
                .agg(F.min("document").alias("class_id")))
-    found = stored(signed.drop("signature").join(classes, ["print_a", "print_b", "n_shingles"], "left").select(
+    found = stored(signed.drop("signature", "sketch").join(classes, ["print_a", "print_b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", "document", F.coalesce("class_id", "document").alias("class_id")), "classes")
     firsts = signed.join(classes.select(F.col("class_id").alias("document"), "print_a", "print_b"),
                          ["document", "print_a", "print_b"], "left_semi").dropDuplicates(["document"])
-    firsts = stored(firsts.select(F.col("document").alias("class_id"), "signature"), "firsts")
-    marks = firsts.select("class_id", _bytes().alias("marks"))
+    firsts = stored(firsts.select(F.col("document").alias("class_id"), "n_shingles", "signature", "sketch"), "firsts")
+    marks = firsts.select("class_id", "n_shingles", "sketch", _bytes().alias("marks"))
 
-    forest = firsts.mapInArrow(_tree_rows, ", ".join(f"{c} bigint" for c in [*REGIONS, "class_id"]))
+    forest = firsts.select("class_id", "signature").mapInArrow(_tree_rows, ", ".join(f"{c} bigint" for c in [*REGIONS, "class_id"]))
     forest = stored(forest.repartitionByRange(*REGIONS, "class_id").sortWithinPartitions(*REGIONS, "class_id").mapInArrow(
         _neighbours, ", ".join(f"{c} bigint" for c in [*REGIONS, "class_id", "leader", "shared"])), "forest")
 
