@@ -55,16 +55,13 @@ RUN_COLUMNS = ["location_id", "datetime", "traffic_volume", "avg_speed_kmh", "oc
                "wind_speed"]
 
 
-def _forest_split(current: DataFrame, sites: DataFrame) -> DataFrame:
-    rows = MF.forest_feature_vectors(current, sites, MF.index_categories(current))
-    return MF.random_split(rows, seed=SEED)
-
-
 def train_volume_forest(current: DataFrame, sites: DataFrame, trees: int = VOLUME_FOREST_TREES,
                         depth: int = VOLUME_FOREST_DEPTH, seed: int = SEED):
     """Fit the volume forest on the train side of the seeded split; returns (model, split rows)."""
-    rows = _forest_split(current, sites)
-    model = forest.fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed)
+    index = MF.index_categories(current)
+    rows = MF.random_split(MF.forest_feature_vectors(current, sites, index), seed=SEED)
+    model = forest.fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed,
+                              categories=MF.category_sizes(index))
     return model, rows
 
 
