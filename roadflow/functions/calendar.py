@@ -76,6 +76,11 @@ def epoch_seconds(ts) -> Column:
             + F.floor(F.second(t)).cast("long"))
 
 
+def from_epoch_seconds(seconds) -> Column:
+    """The timestamp without time zone that lies ``seconds`` after 1970-01-01 00:00."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=_c(seconds))
+
+
 def truncate_to_hour(ts) -> Column:
     """The hour a timestamp falls in, as ``timestamp_ntz``."""
     t = _c(ts)

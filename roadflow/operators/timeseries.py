@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions import calendar as cal
@@ -35,6 +35,20 @@ def default_bucket_hours(max_offset: int) -> int:
     return max(672, 8 * max_offset)
 
 
+def _lookback(df: DataFrame, longest: int, key: str, ts: str, bucket_hours: int | None) -> tuple[DataFrame, WindowSpec]:
+    """Rows in buckets that begin with copies of the ``longest`` hours before them, and a window over a bucket.
+
+    Rows whose ``_copy`` is 0 are the originals; ``_s`` are the epoch seconds of ``ts``.
+    """
+    bucket = (bucket_hours or default_bucket_hours(longest)) * H
+    near_end = (F.col("_s") - F.col("_b0") * F.lit(bucket)) >= F.lit(bucket - longest * H)
+    staged = (df.withColumn("_s", cal.epoch_seconds(F.col(ts))).withColumn("_b0", F.floor(F.col("_s") / F.lit(bucket)))
+              .withColumn("_bs", F.when(near_end, F.array(F.col("_b0"), F.col("_b0") + 1))
+                          .otherwise(F.array(F.col("_b0")))))
+    staged = staged.select("*", F.posexplode("_bs").alias("_copy", "_bucket")).drop("_bs", "_b0")
+    return staged, Window.partitionBy(key, "_bucket").orderBy("_s")
+
+
 def with_hour_offsets(df: DataFrame, columns: Sequence[str], offsets: Sequence[int],
                       key: str = "location_id", ts: str = "datetime",
                       bucket_hours: int | None = None) -> DataFrame:
@@ -44,17 +58,7 @@ def with_hour_offsets(df: DataFrame, columns: Sequence[str], offsets: Sequence[i
     when no row exists at that hour.
     """
     offsets = sorted(set(int(k) for k in offsets))
-    longest = max(offsets)
-    bucket = (bucket_hours or default_bucket_hours(longest)) * H
-    halo = longest * H
-    s = cal.epoch_seconds(F.col(ts))
-    b = F.floor(F.col("_s") / F.lit(bucket))
-    near_end = (F.col("_s") - F.col("_b0") * F.lit(bucket)) >= F.lit(bucket - halo)
-    staged = (df.withColumn("_s", s).withColumn("_b0", b)
-              .withColumn("_bs", F.when(near_end, F.array(F.col("_b0"), F.col("_b0") + 1))
-                          .otherwise(F.array(F.col("_b0")))))
-    staged = staged.select("*", F.posexplode("_bs").alias("_copy", "_bucket")).drop("_bs", "_b0")
-    w = Window.partitionBy(key, "_bucket").orderBy("_s")
+    staged, w = _lookback(df, max(offsets), key, ts, bucket_hours)
     looked = [F.max(F.col(c)).over(w.rangeBetween(-k * H, -k * H)).alias(f"{c}__{k}")
               for c in columns for k in offsets]
     return (staged.select("*", *looked).where(F.col("_copy") == 0)
@@ -123,6 +127,14 @@ def feature_matrix(current: DataFrame) -> DataFrame:
     return out.where(complete)
 
 
+def sequence_step() -> tuple[Column, Column]:
+    """A current reading's usable volume, and its step features (null unless all are known)."""
+    sin, cos = cal.cyclic_hour(cal.hour_of(F.col("datetime")))
+    volume = labels.usable_volume(F.col("traffic_volume"))
+    known = volume.isNotNull() & F.col("temp_celsius").isNotNull() & F.col("rain_1h").isNotNull()
+    return volume, F.when(known, F.array(volume.cast("double"), sin, cos, F.col("temp_celsius"), F.col("rain_1h")))
+
+
 def sequence_windows(current: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """24-hour input windows of five features, labelled with the following hour's volume.
 
@@ -130,19 +142,15 @@ def sequence_windows(current: DataFrame, length: int = SEQUENCE_LENGTH) -> DataF
     rain; only rows whose ``length`` previous hours are all complete are kept.
     Steps are ordered oldest first and left unscaled.
     """
-    sin, cos = cal.cyclic_hour(cal.hour_of(F.col("datetime")))
-    vol = labels.usable_volume(F.col("traffic_volume"))
-    step = F.when(vol.isNotNull() & F.col("temp_celsius").isNotNull() & F.col("rain_1h").isNotNull(),
-                  F.array(vol.cast("double"), sin, cos, F.col("temp_celsius"), F.col("rain_1h")))
-    df = current.withColumn("_step", step).withColumn("_vol", vol)
-    df = with_hour_offsets(df, ["_step"], range(1, length + 1))
-    steps = [F.col(f"_step__{k}") for k in range(length, 0, -1)]
-    complete = F.col("_vol").isNotNull()
-    for c in steps:
-        complete = complete & c.isNotNull()
-    return (df.where(complete)
-            .select("location_id", "datetime", F.col("_vol").alias("label"),
-                    F.array(*steps).alias("window")))
+    volume, step = sequence_step()
+    staged, w = _lookback(current.select("location_id", "datetime", volume.alias("_vol"), step.alias("_step")),
+                          length, "location_id", "datetime", None)
+    hour = F.when(F.col("_step").isNotNull(), F.struct("_s", "_step"))
+    before = F.collect_list(hour).over(w.rangeBetween(-length * H, -H))
+    whole_hours = F.filter("_before", lambda h: (F.col("_s") - h["_s"]) % H == 0)
+    return (staged.withColumn("_before", before).where((F.col("_copy") == 0) & F.col("_vol").isNotNull())
+            .withColumn("_before", whole_hours).where(F.size("_before") == length)
+            .select("location_id", "datetime", F.col("_vol").alias("label"), F.col("_before._step").alias("window")))
 
 
 def chronological_split(rows: DataFrame, fraction: float = 0.8, key: str = "location_id",

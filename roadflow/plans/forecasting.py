@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from roadflow.functions import labels
 from roadflow.models import evaluate as EV
 from roadflow.models import features as MF
-from roadflow.models import deep_forest, forest, neural
+from roadflow.models import deep_forest, forest, neural, sequences
 from roadflow.operators import predict as P
 from roadflow.operators import reports as R
 from roadflow.operators import timeseries as TS
@@ -210,72 +210,34 @@ def dense_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
     return network_forecasts(rows, fit_dense(rows))
 
 
-STEP_FEATURES = len(TS.SEQUENCE_FEATURES)
-
-
-def scaled_windows(windows: DataFrame) -> DataFrame:
-    """Min-max scale window steps and labels with each site's train windows (0 when constant).
-
-    Adds ``x`` (the flattened scaled window), ``label_scaled``, ``label_lo`` and ``label_hi``.
-    """
-    train = windows.where(F.col("split") == "train")
-
-    def feature(j):
-        return F.transform("window", lambda s: s[j])
-
-    per_row = [F.array_min(feature(j)).alias(f"lo{j}") for j in range(STEP_FEATURES)]
-    per_row += [F.array_max(feature(j)).alias(f"hi{j}") for j in range(STEP_FEATURES)]
-    stats = (train.select("location_id", "label", *per_row)
-             .groupBy("location_id")
-             .agg(F.array(*[F.min(f"lo{j}") for j in range(STEP_FEATURES)]).alias("_lo"),
-                  F.array(*[F.max(f"hi{j}") for j in range(STEP_FEATURES)]).alias("_hi"),
-                  F.min(F.col("label").cast("double")).alias("label_lo"),
-                  F.max(F.col("label").cast("double")).alias("label_hi")))
-    df = windows.join(stats, "location_id", "left")
-
-    def scale_step(s):
-        return F.transform(s, lambda v, j: F.when(F.col("_hi")[j] == F.col("_lo")[j], F.lit(0.0))
-                           .otherwise((v - F.col("_lo")[j]) / (F.col("_hi")[j] - F.col("_lo")[j])))
-
-    lab = F.col("label").cast("double")
-    return (df.withColumn("x", F.flatten(F.transform("window", scale_step)))
-              .withColumn("label_scaled", F.when(F.col("label_hi") == F.col("label_lo"), F.lit(0.0))
-                          .otherwise((lab - F.col("label_lo")) / (F.col("label_hi") - F.col("label_lo"))))
-              .drop("_lo", "_hi", "window"))
-
-
-def lstm_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scaled windows and labels of every site; written once for training and scoring."""
+def lstm_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every site's series in stretches that the recurrent network's windows are cut from."""
     shared_dir(spark)
-    windows = TS.chronological_split(TS.sequence_windows(_series(spark, base_dir)))
-    return scaled_windows(windows).checkpoint(eager=True)
+    return sequences.series_stretches(_series(spark, base_dir))
 
 
-def fit_lstm(rows: DataFrame, epochs: int = LSTM_EPOCHS, batch: int = LSTM_BATCH) -> dict:
-    spec = ("lstm", TS.SEQUENCE_LENGTH, STEP_FEATURES, 64, 32)
-    return neural.fit(rows.where(F.col("split") == "train"), spec, "x", "label_scaled", epochs, batch, seed=SEED)
+def fit_lstm(series: DataFrame, epochs: int = LSTM_EPOCHS, batch: int = LSTM_BATCH) -> dict:
+    spec = ("lstm", TS.SEQUENCE_LENGTH, len(TS.SEQUENCE_FEATURES), 64, 32)
+    return sequences.fit(series, spec, epochs, batch, seed=SEED)
 
 
 def lstm_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour forecasts of the recurrent network for every site's test windows."""
-    rows = lstm_rows(spark, base_dir)
-    return network_forecasts(rows, fit_lstm(rows))
+    series = lstm_series(spark, base_dir)
+    return sequences.forecasts(series, fit_lstm(series))
 
 
-def lstm_scores(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+def lstm_scores(series: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per site: training and test windows, and the scores of its predictions (NULL if it has none)."""
-    counts = (rows.groupBy("location_id")
-              .agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_windows"),
-                   F.count(F.when(F.col("split") == "test", 1)).alias("test_windows")))
     scores = EV.regression_scores(predictions.where(F.col("prediction").isNotNull()), by=["location_id"]).drop("n")
-    return counts.join(scores, "location_id", "left").select(
+    return sequences.window_counts(series).join(scores, "location_id", "left").select(
         "location_id", "train_windows", "test_windows", "rmse", "mae", "r2")
 
 
 def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-site test scores of the recurrent forecaster; the results are saved as a report."""
-    rows = lstm_rows(spark, base_dir)
-    return _saved(lstm_scores(rows, network_forecasts(rows, fit_lstm(rows))),
+    series = lstm_series(spark, base_dir)
+    return _saved(lstm_scores(series, sequences.forecasts(series, fit_lstm(series))),
                   report_dir_for(spark, base_dir), "lstm_results")
 
 
@@ -379,12 +341,15 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     def forecasts(fitted: dict, rows: DataFrame) -> DataFrame:
         return network_forecasts(rows, fitted)
 
+    def recurrent(fitted: dict, series: DataFrame) -> DataFrame:
+        return sequences.forecasts(series, fitted)
+
     def errors(fitted: dict, rows: DataFrame) -> DataFrame:
         return reconstruction_errors(rows, fitted)
 
     for name, load_rows, fit, score, column in [
             ("dense", dense_rows, fit_dense, forecasts, "prediction"),
-            ("lstm", lstm_rows, fit_lstm, forecasts, "prediction"),
+            ("lstm", lstm_series, fit_lstm, recurrent, "prediction"),
             ("autoencoder", autoencoder_rows, fit_autoencoder, errors, "error")]:
         rows, path = load_rows(spark, base_dir), f"{root}/{name}"
         model = fit(rows)
