@@ -27,6 +27,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts without two white-space characters in a row; without look-ahead it runs much faster.
 SPLIT_SINGLE_SPACED = r"""'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+"""
 _TWO_SPACES = re.compile(r"\s\s")
+#: White space by the vocabulary's split, so long that the look-ahead in SPLIT would run out of stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 SEPARATOR_ID = 0
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -42,11 +44,27 @@ def _encoders(path: str, end_of_text: str) -> tuple[tiktoken.Encoding, tiktoken.
                  for name, pattern in (("exact", SPLIT), ("single", SPLIT_SINGLE_SPACED)))
 
 
+def _without_long_space(text: str, end_of_text: str) -> Iterator[str]:
+    """``text`` cut around long white space, at places where its split begins a new word anyway.
+
+    The last character before a word stays with the word.
+    """
+    at = 0
+    for run in _LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(end_of_text, run.end())
+        yield text[at:run.start()]
+        at = run.end() if ends else run.end() - 1
+        yield text[run.start():at]
+    yield text[at:]
+
+
 def token_ids(text: str, vocabulary: str, end_of_text: str = "<|endoftext|>") -> np.ndarray:
     """Ids of a text by the ranks in the file ``vocabulary``; the end-of-text string is one id."""
     exact, single = _encoders(vocabulary, end_of_text)
-    encoder = exact if _TWO_SPACES.search(text) else single
-    ids = encoder.encode(text, allowed_special="all") if end_of_text in text else encoder.encode_ordinary(text)
+    ids = []
+    for part in _without_long_space(text, end_of_text):
+        encoder = exact if _TWO_SPACES.search(part) and not part.isspace() else single
+        ids += encoder.encode(part, allowed_special="all") if end_of_text in part else encoder.encode_ordinary(part)
     return np.array(ids, np.uint32)
 
 

@@ -26,6 +26,15 @@ def test_ids_match_the_tokenizer_file():
             tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_ids_of_very_long_runs():
+    # Made-up texts of one character over and over, which splitters find hard.
+    tokenizer, vocabulary = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), tokenizer_file("byte_bpe_50k.tiktoken")
+    n = 1_000_000
+    for text in (" " * n + "x", "a" + "\n" * n + " b", " " * n, "x" * n, "a" + "\t" * 2000 + "b" + "\u3000" * 1500 + "c d",
+                 "a" + " " * 1200 + "<|endoftext|>" + " " * 1200 + "!", "a  b" + " " * 999 + "\x1c" * 1100 + " c"):
+        assert packing.token_ids(text, vocabulary).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:9]
+
+
 def test_packing_keeps_every_id_once(spark):
     rows = odd_texts()
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
