@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import calendar as cal
 
-# Splits on commas outside double quotes (an even number of quotes follows).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_FORMAT = r"^[+-]?\d+$"
 
 REASON_SHORT_ROW = "short_row"
@@ -21,6 +19,19 @@ REASON_BAD_TIME = "bad_time"
 REASON_BAD_VOLUME = "bad_volume"
 
 
+def split_fields(line: Column) -> Column:
+    """The fields between commas outside double quotes, those with an even number of quotes behind them.
+
+    The line is cut at its quotes, every second piece from the end is outside,
+    and its commas become a character that no text line holds. So the time
+    grows with the line's length only.
+    """
+    from_end = F.reverse(F.split(line, '"'))
+    marked = F.transform(from_end, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\0")))
+                         .otherwise(piece))
+    return F.split(F.array_join(F.reverse(marked), '"'), "\\x00")
+
+
 def _field(fields: Column, pos: int) -> Column:
     """Field ``pos`` without surrounding quotes; doubled quotes inside become one."""
     raw = F.try_element_at(fields, F.lit(pos + 1))
@@ -38,8 +49,7 @@ def parse_positional(lines: DataFrame, time_pos: int = 0, volume_pos: int = 8,
     exactly as yyyy-MM-dd HH:mm:ss, and its volume field, trimmed, is an
     integer with an optional sign.
     """
-    fields = F.split(F.col("line"), FIELD_SPLIT)
-    df = lines.withColumn("_fields", fields)
+    df = lines.withColumn("_fields", split_fields(F.col("line")))
     t = _field(F.col("_fields"), time_pos)
     v = F.trim(_field(F.col("_fields"), volume_pos))
     ts = cal.parse_datetime(t)

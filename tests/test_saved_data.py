@@ -8,6 +8,7 @@ from roadflow.operators.quality import write_curated
 from roadflow.plans import timeseries
 from roadflow.sources import reports
 from roadflow.sources.csv import read_readings_csv, write_readings_csv
+from roadflow.sources.legacy import split_fields
 
 
 def test_text_survives_csv(spark, tmp_path):
@@ -47,3 +48,33 @@ def test_building_a_derived_join_runs_nothing(spark, sf_tiny):
         assert len(tracker.getJobIdsForGroup("building")) == 0
     finally:
         spark.sparkContext._jsc.clearJobGroup()
+
+
+def test_reports_saved_at_once_are_all_kept(spark, tmp_path, monkeypatch):
+    read, base = reports.read_manifest, str(tmp_path / "reports")
+    one = spark.range(1)
+
+    def read_then_overtaken(session, path):
+        found = read(session, path)
+        monkeypatch.setattr(reports, "read_manifest", read)
+        reports.write_json_report(one, base, "other")
+        return found
+
+    reports.write_json_report(one, base, "first")
+    monkeypatch.setattr(reports, "read_manifest", read_then_overtaken)
+    reports.write_json_report(one, base, "late")
+    manifest, number = reports.read_manifest(spark, base)
+    assert sorted(manifest) == ["first", "late", "other"] and number == 3
+    assert reports.read_report(spark, base, "other", one.schema).count() == 1
+    assert not [p for p in (tmp_path / "reports").iterdir() if "tmp" in p.name and not p.name.startswith(".")]
+
+
+def test_fields_of_long_and_quoted_lines(spark):
+    # Made-up lines: quoted commas, doubled and unpaired quotes, and a field for each of 200,000 commas.
+    old = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    lines = ['a,"b,c",d', '"x ""y, z"",",1,', 'a,b"c,d', '"', '', ',,"', 'a,"b,c",d,"e,f', "plain"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = df.select(split_fields(F.col("line")).alias("new"), F.split("line", old).alias("old")).collect()
+    assert [r.new for r in found] == [r.old for r in found]
+    long = spark.createDataFrame([('"a,",' * 200_000,)], "line string")
+    assert long.select(F.size(split_fields(F.col("line")))).first()[0] == 200_001
