@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
+from roadflow.llm.groups import join_groups, labelled, whole_groups
 from roadflow.llm.similar import bit_sketch, document_number, shingle_sets, similar_pairs, sketches_near
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, sized
@@ -81,36 +82,6 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns[LEAST_DEPTH - 1:], pa.array(owner)], names=[*REGIONS, "class_id"])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted batches cut between groups of equal keys, with the places where groups begin."""
-    held = []
-
-    def cut(table: pa.Table) -> np.ndarray:
-        new = np.zeros(table.num_rows, bool)
-        new[:1] = True
-        for k in keys:
-            column = table.column(k).to_numpy()
-            new[1:] |= column[1:] != column[:-1]
-        return np.flatnonzero(new)
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        begins = cut(table)
-        if not len(begins):
-            continue
-        same = held and all(held[-1].column(k)[-1] == table.column(k)[0] for k in keys)
-        if same and len(begins) == 1:
-            held.append(table)
-            continue
-        whole = pa.concat_tables([*held, table.slice(0, begins[-1])])
-        if whole.num_rows:
-            yield whole, cut(whole)
-        held = [table.slice(begins[-1])]
-    if held:
-        whole = pa.concat_tables(held)
-        yield whole, cut(whole)
-
-
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of shared regions with the first document of the smallest region they share, and its depth.
 
@@ -136,7 +107,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = table.append_column("leader", pa.array(leader, mask=leader == -1)).append_column("shared", pa.array(depth))
         return out.filter(pa.array(kept)).combine_chunks()
 
-    for found in _whole_groups(batches, REGIONS[:1]):
+    for found in whole_groups(batches, REGIONS[:1]):
         if pending:
             yield from rows(*pending, (first, False)).to_batches()
             first = False
@@ -170,7 +141,7 @@ def _compared(percent: int):
     least = _least_agreement(percent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, begins in _whole_groups(batches, ["region", "block", "guests"]):
+        for table, begins in whole_groups(batches, ["region", "block", "guests"]):
             ids, component = (table.column(c).to_numpy() for c in ("class_id", "component"))
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
             sizes, sketches = table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist()
@@ -188,14 +159,6 @@ def _compared(percent: int):
     return pairs
 
 
-def _labelled(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``rows`` with the component of each class."""
-    if groups is None:
-        return rows.withColumn("component", F.col("class_id"))
-    return (rows.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-            .withColumn("component", F.coalesce("component", "class_id")))
-
-
 def _likely(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose signatures may belong to similar sets."""
     @F.arrow_udf("boolean")
@@ -283,21 +246,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nearest = (forest.where("leader IS NOT NULL").groupBy(F.col("class_id").alias("a"), F.col("leader").alias("b"))
                .agg(F.sum("shared").alias("shared")).groupBy("a")
                .agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b")))
-    new = linked(_likely(nearest, marks, percent))
-    links, groups = new, None
-    while not new.isEmpty():
-        groups = stored(connected_components(links), "groups")
-        # Next, one document of each group meets the group that leads most of its regions.
-        labelled = stored(_labelled(forest.drop("leader", "shared"), groups), "labelled")
-        leads = labelled.groupBy(REGIONS[0]).agg(
-            F.min(F.struct("component", "class_id")).alias("lead"), F.max("component").alias("last")).where("lead.component < last")
-        meetings = (labelled.join(leads, REGIONS[0]).where("component <> lead.component")
-                    .groupBy("component", F.col("lead.component").alias("other"))
-                    .agg(F.count("*").alias("shared"), F.min(F.struct(F.col("class_id").alias("a"), F.col("lead.class_id").alias("b"))).alias("pair"))
-                    .groupBy("component").agg(F.max_by("pair", F.struct("shared", "other")).alias("pair")))
-        new = linked(_likely(meetings.select("pair.*"), marks, percent))
-        links = links.unionByName(new)
-    more = linked(_open_pairs(_labelled(forest.drop("leader", "shared"), groups), marks, percent))
+    regions = forest.select(*REGIONS, "class_id")
+    links, groups = join_groups(regions.select(F.col(REGIONS[0]).alias("shared"), "class_id"), linked(
+        _likely(nearest, marks, percent)), lambda pairs: linked(_likely(pairs, marks, percent)))
+    more = linked(_open_pairs(labelled(regions, groups), marks, percent))
     groups = connected_components(links.unionByName(more))
 
     unknown = F.lit(1 << 62)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
+from roadflow.llm.groups import join_groups, labelled, whole_groups
 from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, chunked, joined, parts, received
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, run_hashes, sized, split_words
@@ -268,20 +269,19 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
 
 def _close_pairs(percent: int):
     """Pairs from different components that share a cell and whose sketches don't rule them out."""
-    def pairs(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        cell, ids, component, n = (table.column(c).to_numpy() for c in ("cell", "class_id", "component", "n_shingles"))
-        sketches = table.column("sketch").to_pylist()
-        stop = np.searchsorted(cell, cell, side="right")
-        found = [np.zeros((2, 0), np.int64)]
-        at, step = np.arange(len(cell)), 1
-        while len(at := at[at + step < stop[at]]):
-            a = at[component[at] != component[at + step]]
-            near = sketches_near(sketches, n, a, a + step, percent)
-            found.append(np.sort(np.stack([ids[a[near]], ids[a[near] + step]]), axis=0))
-            step += 1
-        found = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": found[0], "b": found[1]})
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins in whole_groups(batches, ["cell"]):
+            ids, component, n = (table.column(c).to_numpy() for c in ("class_id", "component", "n_shingles"))
+            sketches = table.column("sketch").to_pylist()
+            stop = np.repeat(np.append(begins[1:], len(ids)), np.diff(np.append(begins, len(ids))))
+            at, step = np.arange(len(ids)), 1
+            while len(at := at[at + step < stop[at]]):
+                a = at[component[at] != component[at + step]]
+                a = a[sketches_near(sketches, n, a, a + step, percent)]
+                if len(a):
+                    found = np.sort(np.stack([ids[a], ids[a + step]]), axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+                step += 1
 
     return pairs
 
@@ -299,8 +299,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     No link between different texts is lost, though not all pairs of a group
     are compared: first each text is compared with one other text that shares
-    most cells with it; then those pairs that share a cell and are not
-    connected yet.
+    most cells with it; then groups that share cells meet until no more of them
+    join; last, those pairs that share a cell and are not connected yet.
     """
     found = stored(candidate_sets(docs, words, percent), "shingle-sets")
     sets = found.where("cells IS NOT NULL").select("class_id", "n_shingles", "sketch", "cells")
@@ -309,15 +309,17 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     leaders = cells.groupBy("cell").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last")).where("b < last")
     first = (cells.join(leaders, "cell").where("class_id > b").groupBy(F.col("class_id").alias("a"), "b").count()
              .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
-    links = stored(similar_pairs(_near_pairs(first, sets, percent), docs, words, percent), "similar")
-    groups = connected_components(links)
-
-    labelled = cells.join(groups, cells["class_id"] == groups["node"], "left").select(
-        "cell", "class_id", F.coalesce("component", "class_id").alias("component"))
-    split = labelled.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_cells = labelled.join(split.select("cell"), "cell").join(sets.select("class_id", "n_shingles", "sketch"), "class_id")
-    close = (open_cells.groupBy(F.pmod("cell", F.lit(parts(docs)[0])))
-             .applyInArrow(_close_pairs(percent), "a bigint, b bigint").distinct())
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(similar_pairs(_near_pairs(pairs, sets, percent), docs, words, percent), "similar")
+
+    links, groups = join_groups(cells.select(F.col("cell").alias("shared"), "class_id"), linked(first), linked)
+
+    rows = stored(labelled(cells, groups), "labelled")
+    split = rows.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_cells = rows.join(split.select("cell"), "cell").join(sets.select("class_id", "n_shingles", "sketch"), "class_id")
+    close = (open_cells.repartition("cell").sortWithinPartitions("cell")
+             .mapInArrow(_close_pairs(percent), "a bigint, b bigint").distinct())
     more = similar_pairs(close, docs, words, percent)
     groups = connected_components(links.unionByName(more))
 
