@@ -61,29 +61,12 @@ def write_curated(curated: DataFrame, rejected: DataFrame, target_dir: str) -> t
     return curated_path, quarantine_path
 
 
-def arrival_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("batch_day", F.col("loaded_at").cast("date"))
-
-
-def store_batches(batches: DataFrame, table_dir: str) -> None:
-    """Merge arrival batches into a stored table.
-
-    Rows are stored under their arrival day (``batch_day``), and each write
-    replaces only the days it carries (dynamic partition overwrite). So
-    storing a batch twice changes nothing, batches can come in any order, and
-    a write costs the size of the batch, not of the table.
-    """
-    (batches.where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_day").parquet(table_dir))
-
-
 UPSERT_COLUMNS = ["location_id", "datetime", "reading_id", "traffic_volume", "occupancy_pct",
                   "avg_speed_kmh", "incident_flag", "weather_main", "weather_desc", "loaded_at"]
 
 
 def upserted(stored: DataFrame) -> DataFrame:
-    """The merged view of a batch store: per key the winning row, versions and first load.
+    """Arrived rows merged: per key the winning row, its versions and first load.
 
     The winner has the latest loaded_at, ties to the larger reading_id;
     ``versions`` counts distinct rows (copies share a reading_id).

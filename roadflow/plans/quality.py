@@ -8,6 +8,7 @@ from roadflow.operators import quality as Q
 from roadflow.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from roadflow.session import new_work_dir
 from roadflow.sources.tables import load_table
+from roadflow.sources.upserts import event_month, merge_batch, read_merged
 
 
 def readings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,15 +30,19 @@ def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_into(spark: SparkSession, readings: DataFrame, table_dir: str) -> DataFrame:
-    """Merge the readings, as daily arrival batches, into the store at ``table_dir``."""
-    Q.store_batches(Q.arrival_day(readings), table_dir)
-    return Q.upserted(spark.read.parquet(table_dir))
+    """Merge a batch of readings into the table at ``table_dir``; return the table.
+
+    Batches may come in any order, overlap or be applied again. Rows without
+    a location_id or datetime are skipped.
+    """
+    keyed = readings.select(*Q.UPSERT_COLUMNS).where("location_id IS NOT NULL AND datetime IS NOT NULL")
+    merge_batch(keyed, table_dir, lambda rows: Q.upserted(rows).select("*", event_month()))
+    return read_merged(spark, table_dir, Q.upserted(keyed).schema)
 
 
 def upsert_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily arrival batches merged into a fresh store; the merged view with version counts."""
-    readings = load_table(spark, base_dir, "readings").select(*Q.UPSERT_COLUMNS)
-    return upsert_into(spark, readings, new_work_dir(spark, "upsert"))
+    """The readings merged into a fresh table, with the number of versions of each."""
+    return upsert_into(spark, load_table(spark, base_dir, "readings"), new_work_dir(spark, "upsert"))
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

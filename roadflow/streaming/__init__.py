@@ -1,8 +1,7 @@
 """Incremental jobs over a readings feed that arrives as files.
 
-Every job reads the landing folder with Structured Streaming and handles each
-micro-batch in ``foreachBatch``. Writes are keyed by the micro-batch id or by
-the days a batch touches and replace exactly that slice, so a micro-batch
-replayed after a stop (the checkpoint re-runs the last uncommitted batch with
-the same files) rewrites the same slice instead of adding rows twice.
+Every job reads the landing folder with Structured Streaming and merges each
+micro-batch into its table in ``foreachBatch``. Results depend neither on the
+order in which files arrive nor on how often a micro-batch is applied, so a
+stream that stops can go on from its checkpoint.
 """

@@ -1,9 +1,8 @@
-"""Streaming source and idempotent batch sinks for the readings feed."""
+"""Streaming source of the readings feed, and running a stream until it has caught up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.schema import READINGS_SCHEMA
 
@@ -16,29 +15,6 @@ def readings_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
             .parquet(landing_dir))
 
 
-def write_slice(df: DataFrame, table_dir: str, partition: str) -> None:
-    """Replace the partitions of ``table_dir`` that ``df`` carries (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table_dir))
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store a micro-batch's rows under its batch id, replacing an earlier attempt."""
-    write_slice(df.withColumn("batch_id", F.lit(int(batch_id))), table_dir, "batch_id")
-
-
-def read_store(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """All rows of a batch store; an empty result when nothing was written yet."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        if schema is None:
-            raise FileNotFoundError(table_dir)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir)
-
-
 def run_available(stream_writer, checkpoint_dir: str, timeout_s: float | None = None):
     """Start a query that processes all files available now, then stops; wait for it."""
     query = (stream_writer.option("checkpointLocation", checkpoint_dir)

@@ -1,7 +1,13 @@
-"""Streaming jobs: current readings, hourly profile, daily site volume, congestion alerts."""
+"""Streaming jobs: current readings, hourly profile, daily site volume, congestion alerts.
+
+Each job has a function that merges one micro-batch into its table, one that
+streams a landing folder through it, and one that returns the table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,33 +18,43 @@ from roadflow.functions.rounding import exact_sum, round_ratio_half_up
 from roadflow.operators import quality as Q
 from roadflow.operators.current import current_readings
 from roadflow.operators.joins import lookup_join
-from roadflow.schema import LANE_CAPACITY, READINGS_COLUMNS
+from roadflow.schema import LANE_CAPACITY, READINGS_COLUMNS, READINGS_SCHEMA
+from roadflow.sources.upserts import EVENT_MONTH, merge_batch, read_merged
 from roadflow.streaming import feed
 
 ON_TIME_HOURS_AFTER_DAY = 48
 ALERT_RATIO = 0.90
 
 
+def _start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int,
+           merge: Callable[[DataFrame], None]):
+    """Stream the landing folder through ``merge`` until caught up."""
+    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
+    return feed.run_available(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)), checkpoint_dir)
+
+
+def _keyed(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
+
+
 # ---- current valid readings --------------------------------------------------
 
-def upsert_batch(batch: DataFrame, batch_id: int, sites: DataFrame, table_dir: str) -> None:
-    """Validate a micro-batch and store its valid rows under the batch id."""
-    valid = Q.with_rejection_reason(batch, sites).where(F.col("reason").isNull()).drop("reason")
-    feed.write_batch(valid.select(*READINGS_COLUMNS), table_dir, batch_id)
+def upsert_batch(batch: DataFrame, sites: DataFrame, table_dir: str) -> None:
+    """Merge the valid rows of a micro-batch; the latest version of each reading stays."""
+    valid = Q.with_rejection_reason(batch, sites).where(F.col("reason").isNull())
+    merge_batch(valid.select(*READINGS_COLUMNS), table_dir,
+                lambda rows: current_readings(rows, [*READINGS_COLUMNS, EVENT_MONTH]))
 
 
 def start_upsert(spark: SparkSession, landing_dir: str, sites: DataFrame, table_dir: str,
                  checkpoint_dir: str, max_files_per_trigger: int = 1):
-    """Stream the landing folder into the current-readings store until caught up."""
-    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, sites, table_dir))
-    return feed.run_available(writer, checkpoint_dir)
+    return _start(spark, landing_dir, checkpoint_dir, max_files_per_trigger,
+                  lambda batch: upsert_batch(batch, sites, table_dir))
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored readings reduced to the latest version per (location_id, datetime)."""
-    return current_readings(feed.read_store(spark, table_dir).drop("batch_id"), READINGS_COLUMNS)
+    """One row per (location_id, datetime): its latest valid version."""
+    return read_merged(spark, table_dir, READINGS_SCHEMA)
 
 
 # ---- hourly profile ----------------------------------------------------------
@@ -48,56 +64,36 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("vol_n", T.LongType()), T.StructField("vol_max", T.IntegerType()),
     T.StructField("speed_sum", T.DecimalType(28, 6)), T.StructField("speed_n", T.LongType()),
     T.StructField("occ_sum", T.DecimalType(28, 6)), T.StructField("occ_n", T.LongType()),
-    T.StructField("records", T.LongType()), T.StructField("day", T.DateType())])
-
-
-def _touched_days(batch: DataFrame) -> list:
-    """The distinct event dates of a micro-batch (a handful: arrival batches are narrow in time)."""
-    return [r["day"] for r in batch.where(F.col("datetime").isNotNull())
-            .select(F.col("datetime").cast("date").alias("day")).distinct().collect()]
-
-
-def _rows_of_days(store: DataFrame, days: list) -> DataFrame:
-    lo, hi = min(days), max(days)
-    start = F.lit(lo).cast("timestamp_ntz")
-    end = F.date_add(F.lit(hi), 1).cast("timestamp_ntz")
-    return (store.where((F.col("datetime") >= start) & (F.col("datetime") < end))
-            .where(F.col("datetime").cast("date").isin(days)))
-
-
-def profile_batch(batch: DataFrame, batch_id: int, store_dir: str, partial_dir: str) -> None:
-    """Store the batch, then recompute the per-day, per-hour partial sums of the days it touched."""
-    feed.write_batch(batch.where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
-                     .select(*READINGS_COLUMNS), store_dir, batch_id)
-    days = _touched_days(batch)
-    if not days:
-        return
-    spark = batch.sparkSession
-    store = spark.read.parquet(store_dir).drop("batch_id")
-    current = current_readings(_rows_of_days(store, days),
-                               ["location_id", "datetime", "traffic_volume", "avg_speed_kmh", "occupancy_pct"])
+    T.StructField("records", T.LongType())])
+PROFILE_COLUMNS = ["location_id", "datetime", "traffic_volume", "avg_speed_kmh", "occupancy_pct"]
+
+
+def _hourly_sums(rows: DataFrame) -> DataFrame:
+    """Sums and counts of the current readings by month and hour."""
     vol = labels.usable_volume(F.col("traffic_volume"))
-    partial = (current.groupBy(F.col("datetime").cast("date").alias("day"), cal.hour_of("datetime").alias("hour"))
-               .agg(F.sum(vol.cast("long")).alias("vol_sum"), F.count(vol).alias("vol_n"),
-                    F.max(vol).alias("vol_max"),
-                    exact_sum("avg_speed_kmh").alias("speed_sum"), F.count("avg_speed_kmh").alias("speed_n"),
-                    exact_sum("occupancy_pct").alias("occ_sum"), F.count("occupancy_pct").alias("occ_n"),
-                    F.count(F.lit(1)).alias("records")))
-    feed.write_slice(partial, partial_dir, "day")
+    return (current_readings(rows, [*PROFILE_COLUMNS, EVENT_MONTH])
+            .groupBy(EVENT_MONTH, cal.hour_of("datetime").alias("hour"))
+            .agg(F.sum(vol.cast("long")).alias("vol_sum"), F.count(vol).alias("vol_n"),
+                 F.max(vol).alias("vol_max"),
+                 exact_sum("avg_speed_kmh").alias("speed_sum"), F.count("avg_speed_kmh").alias("speed_n"),
+                 exact_sum("occupancy_pct").alias("occ_sum"), F.count("occupancy_pct").alias("occ_n"),
+                 F.count(F.lit(1)).alias("records")))
+
 
+def profile_batch(batch: DataFrame, table_dir: str) -> None:
+    """Merge a micro-batch into the sums of each month and hour."""
+    merge_batch(_keyed(batch).select(*PROFILE_COLUMNS, "loaded_at", "reading_id"), table_dir, _hourly_sums)
 
-def start_hourly_profile(spark: SparkSession, landing_dir: str, store_dir: str, partial_dir: str,
+
+def start_hourly_profile(spark: SparkSession, landing_dir: str, table_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 1):
-    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: profile_batch(df, batch_id, store_dir, partial_dir))
-    return feed.run_available(writer, checkpoint_dir)
+    return _start(spark, landing_dir, checkpoint_dir, max_files_per_trigger,
+                  lambda batch: profile_batch(batch, table_dir))
 
 
-def hourly_profile(spark: SparkSession, partial_dir: str) -> DataFrame:
-    """The hour-of-day profile combined from the stored partial sums."""
-    p = feed.read_store(spark, partial_dir, PARTIAL_SCHEMA)
-    return (p.groupBy("hour")
+def hourly_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The hour-of-day profile combined from the sums of all months."""
+    return (read_merged(spark, table_dir, PARTIAL_SCHEMA).groupBy("hour")
             .agg(round_ratio_half_up(F.sum("vol_sum"), F.sum("vol_n"), 1).alias("avg_traffic"),
                  round_ratio_half_up(F.sum("speed_sum"), F.sum("speed_n"), 1).alias("avg_speed"),
                  round_ratio_half_up(F.sum("occ_sum"), F.sum("occ_n"), 1).alias("avg_occ"),
@@ -107,6 +103,11 @@ def hourly_profile(spark: SparkSession, partial_dir: str) -> DataFrame:
 
 # ---- daily site volume with a lateness limit ---------------------------------
 
+DAILY_SCHEMA = T.StructType([T.StructField("location_id", T.StringType()), T.StructField("day", T.DateType()),
+                             T.StructField("readings", T.LongType()), T.StructField("total_volume", T.LongType()),
+                             T.StructField("late_rows", T.LongType())])
+
+
 def on_time(hours_after_day: int = ON_TIME_HOURS_AFTER_DAY):
     """loaded_at no later than ``hours_after_day`` hours after the end of datetime's day."""
     day_end = F.date_add(F.col("datetime").cast("date"), 1).cast("timestamp_ntz")
@@ -114,46 +115,33 @@ def on_time(hours_after_day: int = ON_TIME_HOURS_AFTER_DAY):
     return F.col("loaded_at") <= limit
 
 
-def daily_batch(batch: DataFrame, batch_id: int, store_dir: str, daily_dir: str) -> None:
-    """Store the batch, then recompute the daily totals of the days it touched."""
-    keyed = batch.where(F.col("location_id").isNotNull() & F.col("datetime").isNotNull())
-    feed.write_batch(keyed.select(*READINGS_COLUMNS), store_dir, batch_id)
-    days = _touched_days(keyed)
-    if not days:
-        return
-    spark = batch.sparkSession
-    rows = _rows_of_days(spark.read.parquet(store_dir).drop("batch_id"), days).withColumn("_ok", on_time())
-    winners = current_readings(rows.where(F.col("_ok")), ["location_id", "datetime", "traffic_volume"])
-    per_day = (winners.groupBy("location_id", F.col("datetime").cast("date").alias("day"))
-               .agg(F.count(F.lit(1)).alias("readings"),
-                    F.coalesce(F.sum(labels.usable_volume(F.col("traffic_volume")).cast("long")), F.lit(0))
-                    .alias("total_volume")))
-    late = (rows.where(~F.col("_ok")).select("location_id", F.col("datetime").cast("date").alias("day"),
-                                             *[c for c in READINGS_COLUMNS if c != "location_id"])
-            .distinct().groupBy("location_id", "day").agg(F.count(F.lit(1)).alias("late_rows")))
-    daily = (per_day.join(late, ["location_id", "day"], "full")
-             .select("location_id", "day", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
-                     F.coalesce("total_volume", F.lit(0)).cast("long").alias("total_volume"),
-                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
-    feed.write_slice(daily.withColumn("event_day", F.col("day")), daily_dir, "event_day")
-
-
-def start_site_daily_volume(spark: SparkSession, landing_dir: str, store_dir: str, daily_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int = 1):
-    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: daily_batch(df, batch_id, store_dir, daily_dir))
-    return feed.run_available(writer, checkpoint_dir)
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    """Per site and day: readings and volume of what came on time, and how many rows did not."""
+    keys, day = ["location_id", "day", EVENT_MONTH], F.col("datetime").cast("date")
+    rows = rows.withColumns({"day": day, "_ok": F.coalesce(on_time(), F.lit(False))})
+    winners = current_readings(rows.where("_ok"), [*keys, "traffic_volume"])
+    volume = F.sum(labels.usable_volume(F.col("traffic_volume")).cast("long"))
+    per_day = winners.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.coalesce(volume, F.lit(0)).alias("total_volume"))
+    late = rows.where("NOT _ok").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("late_rows"))
+    totals = ("readings", "total_volume", "late_rows")
+    return per_day.join(late, keys, "full").select(
+        *keys, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in totals])
 
 
-DAILY_SCHEMA = T.StructType([T.StructField("location_id", T.StringType()), T.StructField("day", T.DateType()),
-                             T.StructField("readings", T.LongType()), T.StructField("total_volume", T.LongType()),
-                             T.StructField("late_rows", T.LongType()), T.StructField("event_day", T.DateType())])
+def daily_batch(batch: DataFrame, table_dir: str) -> None:
+    """Merge a micro-batch into the daily totals of each site."""
+    merge_batch(_keyed(batch).select(*READINGS_COLUMNS), table_dir, _daily_totals)
 
 
-def site_daily_volume(spark: SparkSession, daily_dir: str) -> DataFrame:
-    return (feed.read_store(spark, daily_dir, DAILY_SCHEMA)
-            .select("location_id", "day", "readings", "total_volume", "late_rows"))
+def start_site_daily_volume(spark: SparkSession, landing_dir: str, table_dir: str,
+                            checkpoint_dir: str, max_files_per_trigger: int = 1):
+    return _start(spark, landing_dir, checkpoint_dir, max_files_per_trigger,
+                  lambda batch: daily_batch(batch, table_dir))
+
+
+def site_daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_merged(spark, table_dir, DAILY_SCHEMA)
 
 
 # ---- congestion alerts ---------------------------------------------------------
@@ -161,42 +149,34 @@ def site_daily_volume(spark: SparkSession, daily_dir: str) -> DataFrame:
 ALERT_SCHEMA = T.StructType([T.StructField("location_id", T.StringType()),
                              T.StructField("datetime", T.TimestampNTZType()),
                              T.StructField("first_alert_at", T.TimestampNTZType()),
-                             T.StructField("reading_id", T.LongType()), T.StructField("ratio", T.DoubleType()),
-                             T.StructField("batch_id", T.IntegerType())])
+                             T.StructField("reading_id", T.LongType()), T.StructField("ratio", T.DoubleType())])
+
 
+def _first_alerts(rows: DataFrame) -> DataFrame:
+    """The alerting row of each site and hour that was loaded first."""
+    return (rows.groupBy("location_id", "datetime", EVENT_MONTH)
+            .agg(F.min(F.struct("loaded_at", "reading_id", "ratio")).alias("_a"))
+            .select("location_id", "datetime", F.col("_a.loaded_at").alias("first_alert_at"),
+                    "_a.reading_id", "_a.ratio", EVENT_MONTH))
 
-def alert_batch(batch: DataFrame, batch_id: int, sites: DataFrame, alerts_dir: str,
-                lane_capacity: int = LANE_CAPACITY) -> None:
-    """Emit an alert for each key whose first alerting row arrives in this batch.
 
-    Keys already alerted by earlier batches are skipped; this batch's own
-    earlier attempt (if replayed) is ignored and then overwritten.
-    """
+def alert_batch(batch: DataFrame, sites: DataFrame, table_dir: str, lane_capacity: int = LANE_CAPACITY) -> None:
+    """Merge the severely congested rows of a micro-batch; each site and hour has one alert."""
     lanes = sites.where(F.col("lanes") > 0).select("location_id", "lanes")
     df = lookup_join(batch.where(F.col("traffic_volume").isNotNull()), lanes, "location_id", "inner")
     cap = F.col("lanes") * F.lit(lane_capacity)
-    df = (df.withColumn("ratio", F.col("traffic_volume").cast("double") / cap)
-          .where(F.col("traffic_volume").cast("decimal(12,0)") / cap.cast("decimal(12,0)")
-                 > F.lit(ALERT_RATIO).cast("decimal(4,2)")))
-    first = (df.groupBy("location_id", "datetime")
-             .agg(F.min(F.struct("loaded_at", "reading_id", "ratio")).alias("_a"))
-             .select("location_id", "datetime", F.col("_a.loaded_at").alias("first_alert_at"),
-                     F.col("_a.reading_id").alias("reading_id"), F.col("_a.ratio").alias("ratio")))
-    spark = batch.sparkSession
-    earlier = (feed.read_store(spark, alerts_dir, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
-               .select("location_id", "datetime"))
-    new = first.join(earlier, ["location_id", "datetime"], "left_anti")
-    feed.write_batch(new, alerts_dir, batch_id)
-
-
-def start_congestion_alerts(spark: SparkSession, landing_dir: str, sites: DataFrame, alerts_dir: str,
+    severe = (F.col("traffic_volume").cast("decimal(12,0)") / cap.cast("decimal(12,0)")
+              > F.lit(ALERT_RATIO).cast("decimal(4,2)"))
+    merge_batch(df.where(severe).select("location_id", "datetime", "loaded_at", "reading_id",
+                                        (F.col("traffic_volume").cast("double") / cap).alias("ratio")),
+                table_dir, _first_alerts)
+
+
+def start_congestion_alerts(spark: SparkSession, landing_dir: str, sites: DataFrame, table_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int = 1):
-    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: alert_batch(df, batch_id, sites, alerts_dir))
-    return feed.run_available(writer, checkpoint_dir)
+    return _start(spark, landing_dir, checkpoint_dir, max_files_per_trigger,
+                  lambda batch: alert_batch(batch, sites, table_dir))
 
 
-def congestion_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    return (feed.read_store(spark, alerts_dir, ALERT_SCHEMA)
-            .select("location_id", "datetime", "first_alert_at", "reading_id", "ratio"))
+def congestion_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_merged(spark, table_dir, ALERT_SCHEMA)

@@ -95,18 +95,13 @@ def test_ingest_twice_gives_the_same_table(spark, sf_small, tmp_path):
 
 
 def test_upsert_batches_are_idempotent_and_order_free(spark, sf_small, tmp_path):
-    cols = Q.UPSERT_COLUMNS
-    readings = Q.arrival_day(load_table(spark, sf_small, "readings").select(*cols))
-    days = sorted(r.batch_day for r in readings.select("batch_day").distinct().collect())
-    late_half = readings.where(F.col("batch_day") >= days[len(days) // 2])
-    early_half = readings.where(F.col("batch_day") < days[len(days) // 2])
-    table = str(tmp_path / "store")
-    Q.store_batches(late_half, table)
-    Q.store_batches(early_half, table)
-    Q.store_batches(late_half, table)
-    merged = Q.upserted(spark.read.parquet(table)).collect()
-    once = quality.upsert_readings(spark, sf_small).collect()
-    assert sorted(merged) == sorted(once)
+    readings = load_table(spark, sf_small, "readings")
+    late = readings.where("loaded_at >= '2022-01-01 12:00'")     # an arrival day is split between two batches
+    early = readings.where("loaded_at < '2022-01-01 12:00'")
+    table = str(tmp_path / "table")
+    for batch in (late, early, late):
+        merged = quality.upsert_into(spark, batch, table)
+    assert sorted(merged.collect()) == sorted(quality.upsert_readings(spark, sf_small).collect())
 
 
 def test_legacy_lines_are_kept_rejected_or_headers(spark, sf_small):
