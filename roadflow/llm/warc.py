@@ -70,7 +70,9 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def train_dictionary(pages: DataFrame, samples: int = 1000, size: int = 1 << 16) -> bytes:
-    """A dictionary from about ``samples`` pages, drawn by a hash of their address and text.
+    """A dictionary from at most about ``samples`` pages, drawn by a hash of their address and text.
+
+    Pages that begin alike count once.
 
     Too few or too uniform pages give no trained dictionary; then their
     beginnings serve as a plain one.
@@ -79,7 +81,7 @@ def train_dictionary(pages: DataFrame, samples: int = 1000, size: int = 1 << 16)
     draw = F.pmod(F.xxhash64("url", "html"), F.lit(1 << 30)) / float(1 << 30)
     # The beginning of a page is where pages are alike.
     drawn = pages.where((draw < min(1.0, samples / n)) & (F.length("html") > 0)).select(
-        F.substring("html", 1, 1 << 14).alias("html"))
+        F.substring("html", 1, 1 << 14).alias("html")).distinct()
     texts = sorted(record_bytes(0, "", 0, "", "", r["html"].encode(), None) for r in drawn.collect())
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
@@ -99,15 +101,18 @@ def write_archives(pages: DataFrame, dictionary: bytes, min_payload: int = 0, ar
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("html"))
     # Written once, so that both sides of the join see the same row numbers.
-    rows = stored(rows.withColumns({"_row": F.monotonically_increasing_id(), "_digest": F.unhex(F.sha1("html"))}), "pages")
+    rows = stored(rows.withColumns({"_row": F.monotonically_increasing_id(), "_digest": F.unhex(F.sha1("html")),
+                                    "n_bytes": F.octet_length("html")}), "pages")
     rank = F.struct(F.col("page_id").isNull(), F.col("page_id"), F.col("_row"))
-    firsts = (rows.where(F.octet_length("html") >= min_payload).groupBy("_digest").agg(F.min(rank).alias("_first"))
+    firsts = (rows.where(F.col("n_bytes") >= min_payload).groupBy("_digest").agg(F.min(rank).alias("_first"))
               .select("_digest", F.col("_first._row").alias("_first_row"), F.col("_first.page_id").alias("_first_page")))
-    repeated = F.col("_first_row") != F.col("_row")
-    records = rows.join(firsts, "_digest", "left").select(
-        "page_id", "url", F.coalesce(repeated, F.lit(False)).alias("revisit"), F.col("_first_page").alias("refers_to"),
-        F.octet_length("html").alias("n_bytes"), "_digest", F.when(~F.coalesce(repeated, F.lit(False)), F.col("html"))
-        .alias("html"))
+    # Only short rows meet by payload, which very many pages may share; the pages themselves are told apart by row.
+    repeats = rows.drop("html").join(firsts, "_digest").where(F.col("_first_row") != F.col("_row"))
+    fields = ["page_id", "url", "refers_to", "n_bytes", "_digest", "html"]
+    records = (rows.join(repeats.select("_row"), "_row", "left_anti").withColumn("refers_to", F.lit(None).cast("bigint"))
+               .select(*fields)
+               .unionByName(repeats.withColumns({"refers_to": F.col("_first_page"), "html": F.lit(None).cast("string")})
+                            .select(*fields)))
 
     def archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -120,10 +125,10 @@ def write_archives(pages: DataFrame, dictionary: bytes, min_payload: int = 0, ar
                                               names=["records", "content"])
 
         for batch in batches:
-            for page_id, url, revisit, refers_to, n_bytes, digest, html in zip(*batch.columns):
+            for page_id, url, refers_to, n_bytes, digest, html in zip(*batch.columns):
+                payload = html.as_py().encode() if html.is_valid else None
                 record = record_bytes(page_id.as_py(), url.as_py(), n_bytes.as_py(),
-                                      base64.b32encode(digest.as_py()).decode(), date,
-                                      None if revisit.as_py() else html.as_py().encode(), refers_to.as_py())
+                                      base64.b32encode(digest.as_py()).decode(), date, payload, refers_to.as_py())
                 frames.append(compressor.compress(record))
                 held, n = held + len(record), n + 1
                 if held >= archive_bytes:
