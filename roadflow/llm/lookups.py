@@ -50,14 +50,34 @@ def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
             yield b, order[bounds[b]:bounds[b + 1]]
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """A byte for each count, which is 255 for larger ones; those follow in full."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return small.tobytes() + counts[small == 255].astype(np.int64).tobytes()
+
+
+def unpacked_counts(parts: list[bytes], ends: np.ndarray) -> np.ndarray:
+    """The counts of all rows in one; ``ends`` says where each row's end."""
+    out = np.zeros(ends[-1] if len(ends) else 0, np.int64)
+    for part, end, n in zip(parts, ends, np.diff(ends, prepend=0)):
+        counts = out[end - n:end]
+        counts[:] = np.frombuffer(part, np.uint8, n)
+        counts[counts == 255] = np.frombuffer(part[n:], np.int64)
+    return out
+
+
 def ask(chunk: int, kind: int, buckets: int, keys: np.ndarray, sent: np.ndarray, checks: np.ndarray,
-        counts: np.ndarray) -> pa.Table:
-    """Rows that ask about ``keys``; ``sent``, ``checks`` and ``counts`` go to the bucket, place by place."""
+        counts: np.ndarray, pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.Table:
+    """Rows that ask about ``keys``; ``sent``, ``checks`` and ``counts`` go to the bucket, place by place.
+
+    ``pack`` turns a bucket's counts into bytes.
+    """
     dealt = list(_dealt(keys, buckets))
     return pa.Table.from_arrays(
         [pa.array([chunk] * len(dealt), pa.int32()), pa.array([kind] * len(dealt), pa.int32()),
          pa.array([b for b, _ in dealt], pa.int32()),
-         *(pa.array([x[at].tobytes() for _, at in dealt], pa.binary()) for x in (sent, checks, counts))],
+         *(pa.array([x[at].tobytes() for _, at in dealt], pa.binary()) for x in (sent, checks)),
+         pa.array([pack(counts[at]) for _, at in dealt], pa.binary())],
         schema=_ASK_SCHEMA)
 
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.lookups import ASKS, CHUNK, answered, ask, chunked, joined, parts, received
+from roadflow.llm.lookups import (ASKS, CHUNK, answered, ask, chunked, joined, packed_counts, parts, received,
+                                  unpacked_counts)
 from roadflow.llm.storage import stored
 from roadflow.llm.text import mixed, split_words
 
@@ -54,7 +55,7 @@ def _corpus_counts(kind: int, keys: list[bytes], checks: list[bytes], counts: li
     if kind == PAIRS:
         tags = tags.astype(np.uint64) << np.uint64(8) | joined(checks, np.uint8)[0]
     _, which = np.unique(tags, return_inverse=True)
-    total = np.bincount(which, weights=joined(counts, np.int64)[0])[which] if len(tags) else np.zeros(0)
+    total = np.bincount(which, weights=unpacked_counts(counts, ends))[which] if len(tags) else np.zeros(0)
     total = total.astype(np.int64 if kind == TOKENS else np.float32)
     return [part.tobytes() for part in np.split(total, ends[:-1])]
 
@@ -83,7 +84,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             # 40 bits and the bucket tell pairs apart; tokens keep all bits, since their counts are exact.
             checks = np.zeros((len(distinct), 0), np.uint8) if kind == TOKENS else (
                 distinct >> np.uint64(56)).astype(np.uint8)
-            out.append(ask(number, kind, buckets, distinct, sent, checks, counts))
+            out.append(ask(number, kind, buckets, distinct, sent, checks, counts, packed_counts))
         return pa.concat_tables(out)
 
     def counted(table: pa.Table, answers: pa.Table) -> pa.Table:
