@@ -39,11 +39,14 @@ def _letters() -> np.ndarray:
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features by order and position, each text's first position, and if it has a letter."""
+    """Features by order and position, each text's first position, and if it has a letter.
+
+    Two gaps stand before each text, so that no feature spans two texts.
+    """
     strings = [t or "" for t in texts.to_pylist()]
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 2
     first = np.cumsum(lengths) - lengths
-    points = np.frombuffer(("\n".join(strings) + "\n").encode("utf-32-le"), np.uint32)
+    points = np.frombuffer("".join(f"\n\n{s}" for s in [*strings, ""]).encode("utf-32-le"), np.uint32)
     codes = _letters()[points]
     letter = codes > 0
     features = np.full((len(ORDERS), len(codes)), FEATURES, np.int32)
@@ -129,10 +132,13 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     known = known & False
                     best, score = np.zeros(len(known), int), np.zeros(len(known))
                 else:
-                    points = log_probs[features[0]]
-                    for row in features[1:]:
-                        points += log_probs[row]
-                    total = np.add.reduceat(points, first, axis=0, dtype=np.float64) + priors
+                    if len(first) == 1:     # a very long text comes alone; counts take little memory
+                        total = np.bincount(features.ravel(), minlength=FEATURES + 1)[None] @ log_probs + priors
+                    else:
+                        points = log_probs[features[0]]
+                        for row in features[1:]:
+                            points += log_probs[row]
+                        total = np.add.reduceat(points, first, axis=0, dtype=np.float64) + priors
                     best = total.argmax(axis=1)
                     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 best = np.where(known, best, len(languages))

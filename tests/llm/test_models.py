@@ -42,6 +42,16 @@ def test_copies_of_a_text_leave_the_others_in_the_sample(spark):
     assert model.priors[model.languages.index("xa")] > math.log(0.9)
 
 
+def test_a_text_scores_the_same_alone_and_among_others(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, spoken(lang, rng, 2), lang) for i, lang in enumerate([*SYLLABLES] * 12)],
+                                 "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    together, alone = ({r.doc_id: r.score for r in language.predict_language(d, model).collect()}
+                       for d in (docs.coalesce(1), docs.repartition(40)))
+    assert together == pytest.approx(alone, abs=1e-5)
+
+
 def test_no_labelled_texts(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     model = language.fit_language_model(docs)
@@ -98,6 +108,14 @@ def test_scores(spark):
     assert all(r.score < 0 for r in got)
 
 
+def test_counts_of_any_size_are_packed():
+    rows = [scoring.np.array(x, scoring.np.int64) for x in ([0, 1, 254, 255, 256, 1 << 40], [], [7], [300, 300])]
+    ends = scoring.np.cumsum([len(x) for x in rows])
+    packed = [scoring.packed_counts(x) for x in rows]
+    assert scoring.unpacked_counts(packed, ends).tolist() == [c for x in rows for c in x.tolist()]
+    assert len(packed[0]) == 6 + 3 * 8
+
+
 def test_pairs_predict_better_than_single_tokens(spark):
     rng = random.Random(9)
     follows = {i: rng.sample(range(200), 2) for i in range(200)}
