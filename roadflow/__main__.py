@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadflow.plans import enrichment, forecasting, legacy, quality, reports, timeseries
+from roadflow.plans import enrichment, forecasting, history, legacy, quality, reports, timeseries
 from roadflow.session import build_session
 
-MODULES = [enrichment, reports, quality, legacy, timeseries, forecasting]
+MODULES = [enrichment, reports, quality, legacy, timeseries, forecasting, history]
 
 
 def available_jobs() -> dict:

@@ -38,10 +38,14 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=list(subset))
 
 
+def report_keys(report: str) -> list[Column]:
+    """The usual sort keys of a report (the group key breaks ties); missing values come last in falling order."""
+    return [F.desc_nulls_last(c) if d == "desc" else F.asc(c) for c, d in REPORT_ORDER[report]]
+
+
 def order_report(df: DataFrame, report: str) -> DataFrame:
-    """Sort a report for display by its usual keys (the group key breaks ties)."""
-    keys = REPORT_ORDER[report]
-    return df.orderBy(*[F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in keys])
+    """Sort a report for display by its usual keys."""
+    return df.orderBy(*report_keys(report))
 
 
 def reconstruction_error(x: Column, recon: Column) -> Column:

@@ -20,6 +20,7 @@ from roadflow.operators import timeseries as TS
 from roadflow.operators.current import current_readings
 from roadflow.schema import READINGS_COLUMNS
 from roadflow.session import new_work_dir, shared_dir
+from roadflow.sources import legacy
 from roadflow.sources import reports as io
 from roadflow.sources.tables import load_table
 
@@ -56,9 +57,12 @@ RUN_COLUMNS = ["location_id", "datetime", "traffic_volume", "avg_speed_kmh", "oc
 
 
 def train_volume_forest(current: DataFrame, sites: DataFrame, trees: int = VOLUME_FOREST_TREES,
-                        depth: int = VOLUME_FOREST_DEPTH, seed: int = SEED):
-    """Fit the volume forest on the train side of the seeded split; returns (model, split rows)."""
-    index = MF.index_categories(current)
+                        depth: int = VOLUME_FOREST_DEPTH, seed: int = SEED, index: DataFrame | None = None):
+    """Fit the volume forest on the train side of the seeded split; returns (model, split rows).
+
+    ``index`` is the category index of ``current``, worked out if not given.
+    """
+    index = MF.index_categories(current) if index is None else index
     rows = MF.random_split(MF.forest_feature_vectors(current, sites, index), seed=SEED)
     model = forest.fit_forest(rows.where(F.col("split") == "train"), trees, depth, seed,
                               categories=MF.category_sizes(index))
@@ -111,6 +115,16 @@ def volume_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         "location_id", "datetime", "label", "prediction")
 
 
+def score_legacy_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume forest predictions for the legacy feed's hours, to see whether the model carries over."""
+    current = current_readings(load_table(spark, base_dir, "readings"), RUN_COLUMNS)
+    index = MF.index_categories(current)
+    model, _ = train_volume_forest(current, load_table(spark, base_dir, "sites"), index=index)
+    rows = MF.station_feature_vectors(legacy.station_rows(load_table(spark, base_dir, "legacy_lines")),
+                                      load_table(spark, base_dir, "weather_conditions"), index)
+    return forest.predict(model, rows).select("line_id", "label", "features", "prediction")
+
+
 def lag_forest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's lag features as an array, with label and time-ordered split."""
     rows = TS.chronological_split(TS.feature_matrix(_series(spark, base_dir)))

@@ -14,6 +14,11 @@ from roadflow.functions import calendar as cal
 
 INTEGER_FORMAT = r"^[+-]?\d+$"
 
+NUMBER_FORMAT = r"^[+-]?\d+(\.\d+)?$"
+# Places of the other fields in a line.
+STATION_FIELDS = {"location_id": 1, "lanes": 3, "temp_celsius": 4, "rain_1h": 5, "snow_1h": 6, "clouds_all": 7,
+                  "weather_desc": 9}
+
 REASON_SHORT_ROW = "short_row"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_VOLUME = "bad_volume"
@@ -62,6 +67,23 @@ def parse_positional(lines: DataFrame, time_pos: int = 0, volume_pos: int = 8,
     return df.withColumn("reason", reason).drop("_fields")
 
 
+def number(text: Column) -> Column:
+    """The number that ``text`` holds, NULL unless it is digits with an optional sign and decimal part."""
+    return F.when(text.rlike(NUMBER_FORMAT), text.try_cast("double"))
+
+
+def whole_number(text: Column) -> Column:
+    """As ``number``, without a decimal part."""
+    return F.when(text.rlike(INTEGER_FORMAT), text.try_cast("int"))
+
+
+def station_rows(lines: DataFrame) -> DataFrame:
+    """Kept lines with all their fields: time and volume as parsed, the others as trimmed text."""
+    kept = parse_positional(lines).where(F.col("reason").isNull()).withColumn("_fields", split_fields(F.col("line")))
+    return kept.select("line_id", "datetime", "traffic_volume",
+                       *[F.trim(_field(F.col("_fields"), at)).alias(name) for name, at in STATION_FIELDS.items()])
+
+
 def parsed_rows(lines: DataFrame) -> DataFrame:
     """Kept lines as (line_id, datetime, traffic_volume)."""
     return (parse_positional(lines).where(F.col("reason").isNull())

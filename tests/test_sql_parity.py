@@ -8,7 +8,8 @@ from roadflow.plans import job_sql, jobs_with_sql
 from tests.compare import assert_same_rows
 
 MODULES = ["roadflow.plans.enrichment", "roadflow.plans.reports", "roadflow.plans.quality",
-           "roadflow.plans.legacy", "roadflow.plans.timeseries", "roadflow.plans.forecasting"]
+           "roadflow.plans.legacy", "roadflow.plans.timeseries", "roadflow.plans.forecasting",
+           "roadflow.plans.history"]
 
 
 def _job(name):
