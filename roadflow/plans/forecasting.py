@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from roadflow.functions import labels
 from roadflow.models import evaluate as EV
 from roadflow.models import features as MF
-from roadflow.models import deep_forest, forest, neural, sequences
+from roadflow.models import deep_forest, forest, neural, patterns, profiles, sequences
+from roadflow.operators import baselines as B
 from roadflow.operators import predict as P
 from roadflow.operators import reports as R
 from roadflow.operators import timeseries as TS
@@ -44,6 +45,26 @@ def batch_predict_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                               load_table(spark, base_dir, "forecast_factors"))
 
 
+def learned_request_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume predictions for every request, learned from the train side of the readings."""
+    current = current_readings(load_table(spark, base_dir, "readings"),
+                               ["location_id", "datetime", "traffic_volume", "weather_main"])
+    return profiles.learned_request_predictions(load_table(spark, base_dir, "forecast_requests"),
+                                                MF.random_split(current, seed=SEED).where("split = 'train'"))
+
+
+def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month forecast from earlier months only, with its scores against a plain mean."""
+    return profiles.monthly_backtest(current_readings(load_table(spark, base_dir, "readings"),
+                                                      ["location_id", "datetime", "traffic_volume"]))
+
+
+def day_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site-days grouped by the shape of their hourly volumes."""
+    return patterns.day_patterns(current_readings(load_table(spark, base_dir, "readings"),
+                                                  ["location_id", "datetime", "traffic_volume"]))
+
+
 def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected volume of every site in each of the 24 hours after its latest reading."""
     return P.next_day_forecast(current_readings(load_table(spark, base_dir, "readings"),
@@ -290,6 +311,15 @@ def autoencoder_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("location_id", "datetime", "error", "threshold", "anomaly")
 
 
+def anomaly_detector_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the flags of both anomaly detectors match the logged incidents, one row each."""
+    current = current_readings(load_table(spark, base_dir, "readings"),
+                               ["location_id", "datetime", "traffic_volume", "incident_flag"])
+    weekly = B.with_percentile(B.week_on_week_errors(current)).withColumn("anomaly", F.col("error") > F.col("threshold"))
+    learned = autoencoder_anomalies(spark, base_dir).where(F.col("error").isNotNull())
+    return EV.detector_check(learned, current, "autoencoder").unionByName(EV.detector_check(weekly, current, "weekly"))
+
+
 def top_anomalies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k readings the autoencoder reconstructs worst, ranked."""
     rows = autoencoder_rows(spark, base_dir)
