@@ -1,7 +1,8 @@
-"""Runs of consecutive hours at a site: repeated volumes and traffic jams.
+"""Runs at a site: repeated volumes, traffic jams, and stretches without an arrival.
 
-Readings that may belong to a run are numbered in time order; within a run the
-hour and that number grow together, so their difference names the run.
+Readings that may belong to a run of consecutive hours are numbered in time
+order; within a run the hour and that number grow together, so their difference
+names the run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from roadflow.functions import labels
 from roadflow.schema import LANE_CAPACITY
 
 JAM_RATIO, SEVERE_RATIO = 0.75, 0.90
+SILENT_HOURS = 24
 
 
 def _with_runs(rows: DataFrame, *alike: str) -> DataFrame:
@@ -45,3 +47,32 @@ def congestion_episodes(current: DataFrame, sites: DataFrame, lane_capacity: int
                  F.count(F.lit(1)).alias("hours"), F.count_if(F.col("_ratio") > SEVERE_RATIO).alias("severe_hours"),
                  F.max("_ratio").alias("peak_ratio"))
             .drop("_past_hour", "_run"))
+
+
+def arrival_stretches(stretches: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
+    """Join stretches of arrivals (location_id, first_at, last_at) with no more than ``hours`` between them.
+
+    A single arrival is a stretch of its own. The result doesn't depend on the
+    order in which arrivals are added, or on how often.
+    """
+    order = Window.partitionBy("location_id").orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reached.isNull() | (F.col("first_at") > reached + F.make_dt_interval(hours=F.lit(hours)))
+    numbered = stretches.withColumn("_begins", begins.cast("int")).withColumn(
+        "_stretch", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("location_id", "_stretch")
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).drop("_stretch"))
+
+
+def silences(stretches: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
+    """Each site's silences between its joined stretches, and that since the last one if it is over ``hours`` old.
+
+    ``resumed_at`` is NULL while a site is silent; the latest arrival of any site is the present.
+    """
+    after = F.lead("first_at").over(Window.partitionBy("location_id").orderBy("first_at"))
+    alert_at = F.col("last_at") + F.make_dt_interval(hours=F.lit(hours))
+    now = stretches.agg(F.max("last_at").alias("_now")).withColumn("_one", F.lit(1))      # one row
+    return (stretches.select("location_id", F.col("last_at").alias("silent_since"), alert_at.alias("alert_at"),
+                             after.alias("resumed_at"), F.lit(1).alias("_one"))
+            .join(F.broadcast(now), "_one").where(F.col("resumed_at").isNotNull() | (F.col("_now") > F.col("alert_at")))
+            .drop("_one", "_now"))

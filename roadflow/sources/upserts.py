@@ -47,10 +47,15 @@ def merge_batch(batch: DataFrame, table_dir: str, summarise: Callable[[DataFrame
 
 def read_merged(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The table's rows with the columns of ``schema``; none if no batch has come yet."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(_current_dir(table_dir))
+    return read_if_present(spark, _current_dir(table_dir), schema)
+
+
+def read_if_present(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files in a folder; no rows if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_current_dir(table_dir)).select(*schema.names)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
 
 
 def _current_dir(table_dir: str) -> str:

@@ -1,4 +1,4 @@
-"""Streaming jobs: current readings, hourly profile, daily site volume, congestion alerts.
+"""Streaming jobs: current readings, hourly profile, daily site volume, congestion and silence alerts.
 
 Each job has a function that merges one micro-batch into its table, one that
 streams a landing folder through it, and one that returns the table.
@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 from roadflow.functions import calendar as cal
 from roadflow.functions import labels
 from roadflow.functions.rounding import exact_sum, round_ratio_half_up
+from roadflow.operators import episodes
 from roadflow.operators import quality as Q
 from roadflow.operators.current import current_readings
 from roadflow.operators.joins import lookup_join
 from roadflow.schema import LANE_CAPACITY, READINGS_COLUMNS, READINGS_SCHEMA
-from roadflow.sources.upserts import EVENT_MONTH, merge_batch, read_merged
+from roadflow.sources.upserts import EVENT_MONTH, merge_batch, read_if_present, read_merged
 from roadflow.streaming import feed
 
 ON_TIME_HOURS_AFTER_DAY = 48
@@ -180,3 +181,42 @@ def start_congestion_alerts(spark: SparkSession, landing_dir: str, sites: DataFr
 
 def congestion_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_merged(spark, table_dir, ALERT_SCHEMA)
+
+
+# ---- silent sites ----------------------------------------------------------------
+
+STRETCH_SCHEMA = T.StructType([T.StructField("location_id", T.StringType()),
+                               T.StructField("first_at", T.TimestampNTZType()),
+                               T.StructField("last_at", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
+
+
+def _stretches(spark: SparkSession, table_dir: str, turn: int) -> DataFrame:
+    return read_if_present(spark, f"{table_dir.rstrip('/')}/turn-{turn % 2}", STRETCH_SCHEMA)
+
+
+def arrivals_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Add a micro-batch's arrivals to each site's stretches of arrivals without a silence.
+
+    Batches write to two folders in turn, so that a repeated batch finds the
+    stretches as they were before it. They hold a row for each silence and site.
+    """
+    spark = batch.sparkSession
+    arrived = (batch.where("location_id IS NOT NULL AND loaded_at IS NOT NULL")
+               .select("location_id", F.col("loaded_at").alias("first_at"), F.col("loaded_at").alias("last_at")).distinct())
+    known = _stretches(spark, table_dir, batch_id - 1).drop("batch")
+    (episodes.arrival_stretches(known.unionByName(arrived)).withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/turn-{batch_id % 2}"))
+
+
+def start_silent_sites(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int = 1):
+    stream = feed.readings_stream(spark, landing_dir, max_files_per_trigger)
+    return feed.run_available(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: arrivals_batch(batch, batch_id, table_dir)), checkpoint_dir)
+
+
+def silent_sites(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One alert for each silence of over a day up to the last batch; ``resumed_at`` is NULL while it lasts."""
+    turns = [_stretches(spark, table_dir, turn) for turn in (0, 1)]
+    newest = max(turns, key=lambda rows: rows.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
+    return episodes.silences(newest.drop("batch"))

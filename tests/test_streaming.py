@@ -56,3 +56,22 @@ def test_an_earlier_alert_that_arrives_later_wins(spark, tmp_path):
     found = {r.datetime and str(r.datetime): (str(r.first_alert_at), r.reading_id)
              for r in jobs.congestion_alerts(spark, table).collect()}
     assert found == {hour: ("2021-05-01 09:00:00", 3), None: ("2021-05-03 00:00:00", 10)}
+
+
+def test_silences_open_and_close_whatever_the_order_of_batches(spark, tmp_path):
+    table = str(tmp_path / "silent")
+    assert jobs.silent_sites(spark, table).isEmpty()
+
+    def arrive(batch_id, *rows):
+        batch = spark.createDataFrame(rows, "location_id string, loaded_at string")
+        jobs.arrivals_batch(batch.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")), batch_id, table)
+        return sorted((r.location_id, str(r.silent_since), r.resumed_at and str(r.resumed_at))
+                      for r in jobs.silent_sites(spark, table).collect())
+
+    assert arrive(0, ("A", "2021-05-01 00:00:00"), ("B", "2021-05-02 00:00:00")) == []      # exactly a day
+    still = arrive(1, ("B", "2021-05-02 00:00:01"), ("B", "2021-05-02 00:00:01"))
+    assert still == [("A", "2021-05-01 00:00:00", None)]
+    resumed = [("A", "2021-05-01 00:00:00", "2021-05-03 00:00:00")]
+    for _ in range(2):      # the second time as after a stop
+        assert arrive(2, ("A", "2021-05-03 00:00:00"), ("B", "2021-05-03 00:00:00")) == resumed
+    assert arrive(3, ("A", "2021-05-02 00:00:00")) == []        # a file that came late
