@@ -2,7 +2,12 @@
 
 Queries are grouped by their nearest pivot. Summaries of the data's cells give
 each group a score that all its answers reach; only vectors that can reach it
-are sent to the group, which then solves its part alone.
+are sent to the group and compared there.
+
+Bounds rule out little among vectors that are all far apart. So groups are put
+together in a few columns of equally many queries, and a vector goes once to each
+column that needs it, however many groups there do. Each column meets the vectors
+in slices. A task holds one slice and one column's queries, both of bounded size.
 """
 
 from __future__ import annotations
@@ -16,8 +21,11 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.storage import stored
 
-BLOCK = 4096
-_BLOCKS = "cell int, rows binary, ids binary, vectors binary, least binary"
+#: Numbers in the vectors that a task holds, of queries and of others each.
+HELD = 1 << 23
+BLOCK = 8192
+_FOUND = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("row", pa.int64()),
+                    ("score", pa.float64())])
 
 
 def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -51,6 +59,30 @@ def _least_scores(q: np.ndarray, pivots: np.ndarray, others: np.ndarray, radii:
     return np.where(reached.any(1), bound[rows, order[rows, place]] - 1e-6, -np.inf)
 
 
+def _reaching(x: np.ndarray, centres: np.ndarray, away: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """Which vectors can reach the least score of which groups, whose queries are up to ``away`` from the centre."""
+    # q.x = c.x + (q-c).x, and the second part is at most |q-c| |x|
+    return x @ centres.T + np.linalg.norm(x, axis=1)[:, None] * away >= floor
+
+
+def _best(q: np.ndarray, x: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Which of the scored pairs (q, x) are among the ``k`` best of their q; equal scores go to the smaller x."""
+    order = np.lexsort((x, -score, q))
+    ordered = q[order]
+    place = np.arange(len(q)) - np.searchsorted(ordered, ordered)
+    return order[place < k]
+
+
+def _grid(vectors: int, queries: int, width: int, tasks: int) -> tuple[int, int]:
+    """Columns of queries and slices of vectors, so that as many vectors as queries are copied.
+
+    There are at least ``tasks`` pairs of them, and more where a task would hold more than ``HELD`` numbers.
+    """
+    tasks = max(tasks, vectors * queries * (width / HELD) ** 2)
+    columns = max(1, round((tasks * queries / vectors) ** 0.5))
+    return columns, -int(-tasks // columns)
+
+
 def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 20, pivots: int = 64) -> DataFrame:
     """The ``k`` rows of largest inner product for each row that meets ``is_query``.
 
@@ -90,79 +122,80 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 20, pivots: i
                .agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).orderBy("cell").toPandas())
     others, radii = summary["n"].to_numpy(), summary["radius"].to_numpy()
 
-    def block(cell: int, row: np.ndarray, ids: pa.Array, x: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
-        numbers = np.array([(i is None, i or 0) for i in ids.to_pylist()], np.int64).reshape(-1, 2)
-        parts = [row.astype(np.int64), numbers, x, least]
-        return pa.RecordBatch.from_arrays([pa.array([cell], pa.int32()), *(pa.array([p.tobytes()], pa.binary())
-                                                                           for p in parts)],
-                                          names=["cell", "rows", "ids", "vectors", "least"])
-
-    def query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch, width)
-            cell, _ = _nearest_pivot(x, centres)
+            cell, away = _nearest_pivot(x, centres)
             least = _least_scores(x, centres, others, radii, k)
-            row = batch.column(0).to_numpy()
-            for c in np.unique(cell):
-                own = np.flatnonzero(cell == c)
-                for at in range(0, len(own), BLOCK):
-                    some = own[at:at + BLOCK]
-                    yield block(c, row[some], batch.column(1).take(pa.array(some)), x[some], least[some])
-
-    queries = stored(rows.where("query").select("row", "vec_id", "vector").mapInArrow(query_blocks, _BLOCKS),
-                     "query-blocks")
-
-    def group_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cell, vectors_, least in zip(*batch.columns):
-                q = np.frombuffer(vectors_.as_py()).reshape(-1, width)
-                away = np.linalg.norm(q - centres[cell.as_py()], axis=1).max()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([cell.as_py()], pa.int32()), pa.array([away]),
-                     pa.array([np.frombuffer(least.as_py()).min()])], names=["cell", "away", "least"])
-
-    groups = (queries.select("cell", "vectors", "least")
-              .mapInArrow(group_bounds, "cell int, away double, least double").groupBy("cell")
-              .agg(F.max("away").alias("away"), F.min("least").alias("least")).toPandas())
-    away, floor = np.zeros(len(centres)), np.full(len(centres), np.inf)
-    away[groups["cell"]], floor[groups["cell"]] = groups["away"], groups["least"]
-
-    def needed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, row = _matrix(batch, width), batch.column(0).to_numpy()
-            # q.x = c.x + (q-c).x, and the second part is at most |q-c| |x|
-            most = x @ centres.T + np.linalg.norm(x, axis=1)[:, None] * away
-            for c in np.flatnonzero(np.isfinite(floor) | (floor < 0)):
-                own = np.flatnonzero(most[:, c] >= floor[c])
-                for at in range(0, len(own), BLOCK):
-                    some = own[at:at + BLOCK]
-                    yield block(c, row[some], batch.column(1).take(pa.array(some)), x[some], np.zeros(0))
-
-    needed = rows.select("row", "vec_id", "vector").mapInArrow(needed_blocks, _BLOCKS)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away), pa.array(least)],
+                                             names=[*batch.schema.names, "cell", "away", "least"])
+
+    fields = "row bigint, vec_id bigint, vector array<double>"
+    queries = stored(rows.where("query").select("row", "vec_id", "vector").mapInArrow(
+        grouped, f"{fields}, cell int, away double, least double"), "grouped-queries")
+    groups = (queries.groupBy("cell").agg(F.max("away").alias("away"), F.min("least").alias("least"),
+                                          F.count("*").alias("n")).toPandas())      # a row for each pivot
+    away, floor, held = np.zeros(len(centres)), np.full(len(centres), np.inf), np.zeros(len(centres), np.int64)
+    away[groups["cell"]], floor[groups["cell"]], held[groups["cell"]] = groups["away"], groups["least"], groups["n"]
+    asked = max(1, int(held.sum()))
+    columns, slices = _grid(int(others.sum()) + len(centres), asked, width,
+                            int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    # Groups follow each other through the columns, so a large one takes several.
+    begins = np.cumsum(held) - held
+    numbers = np.arange(columns)[:, None]
+    shares = (numbers >= begins * columns // asked) & (numbers <= (begins + held) * columns // asked) & (held > 0)
+
+    def needing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for values in zip(*batch.columns):
-                q_row, q_id, q, least, x_row, x_id, x = (
-                    np.frombuffer(v.as_py(), t) for v, t in zip(values, "qqddqqd"))
-                q, x, q_id, x_id = q.reshape(-1, width), x.reshape(-1, width), q_id.reshape(-1, 2), x_id.reshape(-1, 2)
-                by_id = np.lexsort((x_row, x_id[:, 1], x_id[:, 0]))
-                x_row, x_id, x = x_row[by_id], x_id[by_id], x[by_id]
-                for at in range(0, len(q), 256):
-                    score = q[at:at + 256] @ x.T
-                    score[q_row[at:at + 256, None] == x_row] = -np.inf
-                    # Equal scores keep the order of ids.
-                    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                    found = np.take_along_axis(score, best, 1)
-                    i, j = np.nonzero((found >= least[at:at + 256, None]) & (found > -np.inf))
-                    x_at = best[i, j]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(q_row[at + i]), pa.array(q_id[at + i, 1], mask=q_id[at + i, 0] > 0),
-                         pa.array(x_id[x_at, 1], mask=x_id[x_at, 0] > 0), pa.array(x_row[x_at]), pa.array(found[i, j])],
-                        names=["query_row", "query_id", "vec_id", "row", "score"])
-
-    pairs = queries.join(needed.selectExpr("cell", "rows AS x_rows", "ids AS x_ids", "vectors AS x_vectors"), "cell")
-    found = pairs.select("rows", "ids", "vectors", "least", "x_rows", "x_ids", "x_vectors").mapInArrow(
+            needed = _reaching(_matrix(batch, width), centres, away, floor) @ shares.T
+            at, column = np.nonzero(needed)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(needed)))])
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(column.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "columns"])
+
+    def drawn_share(seed: int):
+        return F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+
+    place = F.get(F.lit(begins.tolist()), F.col("cell")) + drawn_share(1) * F.get(F.lit(held.tolist()), F.col("cell"))
+    column, one_slice = F.floor(place * columns / asked), F.floor(drawn_share(2) * slices)
+    left = (queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+            .select("row", "vec_id", "vector", "cell", "least", (column * slices + F.col("slice")).alias("part")))
+    right = (rows.select("row", "vec_id", "vector").mapInArrow(needing, f"{fields}, columns array<int>")
+             .withColumn("column", F.explode("columns"))
+             .select("row", "vec_id", "vector", (F.col("column") * slices + one_slice).alias("part")))
+
+    def solve(asking: pa.Table, data: pa.Table) -> pa.Table:
+        if not asking.num_rows or not data.num_rows:
+            return _FOUND.empty_table()
+        data = data.sort_by([("vec_id", "ascending"), ("row", "ascending")])      # missing ids come last
+        asking, data = (t.combine_chunks().to_batches()[0] for t in (asking, data))
+        q, x = _matrix(asking, width), _matrix(data, width)
+        q_row, x_row = asking.column(0).to_numpy(), data.column(0).to_numpy()
+        cell, least = asking.column(3).to_numpy(), asking.column(4).to_numpy()
+        out = []
+        for c in np.unique(cell):
+            reaching = np.flatnonzero(_reaching(x, centres[c:c + 1], away[c:c + 1], floor[c:c + 1])[:, 0])
+            own = np.flatnonzero(cell == c)
+            for some in np.array_split(own, -(-len(own) // 256)):
+                found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+                for at in range(0, len(reaching), BLOCK):
+                    near = reaching[at:at + BLOCK]
+                    score = q[some] @ x[near].T
+                    score[q_row[some, None] == x_row[near]] = -np.inf
+                    bound = least[some]
+                    if len(near) > k:
+                        bound = np.maximum(bound, np.partition(score, len(near) - k, axis=1)[:, len(near) - k])
+                    i, j = np.nonzero((score >= bound[:, None]) & (score > -np.inf))
+                    found = [np.concatenate(p) for p in zip(found, (some[i], near[j], score[i, j]))]
+                    best = _best(*found, k)
+                    found = [p[best] for p in found]
+                out.append(found)
+        i, j, score = (np.concatenate(p) for p in zip(*out))
+        return pa.Table.from_arrays([pa.array(q_row[i]), asking.column(1).take(pa.array(i)),
+                                     data.column(1).take(pa.array(j)), pa.array(x_row[j]), pa.array(score)], schema=_FOUND)
+
+    found = left.groupBy("part").cogroup(right.groupBy("part")).applyInArrow(
         solve, "query_row bigint, query_id bigint, vec_id bigint, row bigint, score double")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

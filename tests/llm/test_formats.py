@@ -159,6 +159,14 @@ def test_nearest_match_all_products(spark):
     assert nearest.nearest_by_product(vectors.limit(0), "true").count() == 0
 
 
+def test_vectors_are_copied_for_few_columns_however_many_there_are(spark):
+    for vectors, queries, width, tasks in [(1, 1, 4, 8), (50_000, 2_500, 64, 200), (10 ** 8, 5 * 10 ** 6, 256, 200)]:
+        columns, slices = nearest._grid(vectors, queries, width, tasks)
+        assert columns * slices >= tasks
+        assert max(vectors / slices, queries / columns) * width <= 1.5 * nearest.HELD
+        assert vectors * columns <= 4 * (vectors * queries * columns * slices) ** 0.5
+
+
 @pytest.mark.parametrize("pivots", [12, 64])
 def test_nearest_among_equal_vectors(spark, pivots):
     rows = [(i, [9.0, 0.0] if i % 3 == 0 else [float(i % 7), float(i)]) for i in range(60)]
