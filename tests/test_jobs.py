@@ -1,6 +1,7 @@
 """Whole jobs over the stored tables: what must hold for results that plain SQL can't state."""
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,19 @@ def test_dense_forecasts_cover_every_test_hour_once(spark, sf_tiny):
     keys = ["location_id", "datetime"]
     expected = rows.where("split = 'test'").select(keys)
     assert found.count() == expected.count() and found.select(keys).exceptAll(expected).isEmpty()
+
+
+def test_compared_models_are_fitted_side_by_side(spark, tmp_path, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+
+    def job(error):
+        def forecast(session, base_dir):
+            together.wait()
+            return session.range(10).select(F.lit("S").alias("location_id"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("datetime"),
+                                            F.col("id").cast("int").alias("label"), (F.col("id") + error).alias("prediction"))
+        return forecast
+
+    for error, name in enumerate(["lag_forest_forecast", "dense_forecaster", "lstm_predictions"]):
+        monkeypatch.setattr(forecasting, name, job(float(error)))
+    found = {r.model: (r.test_rows, r.mae) for r in forecasting.model_comparison(spark, str(tmp_path)).collect()}
+    assert found == {"rf": (10, 0.0), "dnn": (10, 1.0), "lstm": (10, 2.0)}
