@@ -9,6 +9,7 @@ from roadflow.functions import calendar as cal
 from roadflow.functions import labels
 from roadflow.operators.current import current_readings
 from roadflow.operators.joins import lookup_join
+from roadflow.operators.spread import spread
 from roadflow.schema import LANE_CAPACITY, READINGS_COLUMNS
 
 # Validation rules in the order they are reported; the first failing rule is the reason.
@@ -88,13 +89,14 @@ def quality_report(readings: DataFrame, sites: DataFrame,
 
     Built as a chain of aggregates of falling size: distinct rows (keyed by
     site and reading_id, so copies collapse map-side), then per site and
-    hour, then per site. No step holds a whole site in one task.
+    hour, then per site. No step holds a whole site in one task, and tasks hold
+    about as many rows however large the feed is.
     """
     base = readings.where(F.col("location_id").isNotNull())
     lanes = sites.select("location_id", "lanes")
     rows = (base.groupBy("location_id", "reading_id", "datetime", "traffic_volume", "loaded_at")
             .agg(F.count(F.lit(1)).alias("copies")))
-    rows = lookup_join(rows, lanes, "location_id", "left")
+    rows = lookup_join(spread(rows, readings.count(), "location_id", "datetime"), lanes, "location_id", "left")
     has_dt = F.col("datetime").isNotNull()
     vol = F.col("traffic_volume")
     late = F.col("loaded_at") > cal.hours_before(F.col("datetime"), -LATE_AFTER_HOURS)
