@@ -27,8 +27,15 @@ def _with_runs(rows: DataFrame, *alike: str) -> DataFrame:
 
 
 def stuck_volume_runs(current: DataFrame) -> DataFrame:
-    """Runs of two hours or more with one repeated volume above 0."""
+    """Runs of two hours or more with one repeated volume above 0.
+
+    Most volumes don't repeat; they are dropped before runs are grouped, which
+    would otherwise hold a group for nearly every reading.
+    """
     rows = _with_runs(current.where(F.col("traffic_volume") > 0), "traffic_volume")
+    w = Window.partitionBy("location_id", "_past_hour", "traffic_volume").orderBy("datetime")
+    rows = (rows.withColumns({"_before": F.lag("_run").over(w), "_after": F.lead("_run").over(w)})
+            .where("_before = _run OR _after = _run"))
     return (rows.groupBy("location_id", "_past_hour", "traffic_volume", "_run")
             .agg(F.min("datetime").alias("run_start"), F.max("datetime").alias("run_end"),
                  F.count(F.lit(1)).alias("hours"))
