@@ -35,6 +35,11 @@ def test_feed_health_is_dealt_by_the_size_of_the_feed(spark, sf_tiny, small_task
                      _plan(quality.data_quality_report(spark, sf_tiny)))
 
 
+def test_backtest_is_dealt_by_the_size_of_the_feed(spark, sf_tiny, small_tasks):
+    parts = -(-load_table(spark, sf_tiny, "readings").count() // 100)
+    assert re.search(rf"hashpartitioning\(location_id#\d+, {parts}\)", _plan(forecasting.monthly_backtest(spark, sf_tiny)))
+
+
 def test_volumes_that_do_not_repeat_are_dropped_before_grouping(spark):
     current = spark.createDataFrame([], "location_id string, datetime timestamp_ntz, traffic_volume int")
     plan = _plan(episodes.stuck_volume_runs(current), "analyzed")
