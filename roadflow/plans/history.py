@@ -12,6 +12,7 @@ from roadflow.operators import reports as R
 from roadflow.operators.current import current_readings
 from roadflow.operators.numbering import number_rows
 from roadflow.operators.select import report_keys
+from roadflow.operators.spread import spread
 from roadflow.plans.forecasting import report_dir_for
 from roadflow.schema import READINGS_COLUMNS
 from roadflow.sources import legacy
@@ -36,12 +37,13 @@ def export_ranked_sites(spark: SparkSession, base_dir: str, report_dir: str) ->
     """Save the site report from busiest to quietest and every site's series in time order; returns both as saved.
 
     The report has a ``position``, as files are read in any order. A site's series
-    lies in one file. Both exports replace the earlier ones together.
+    lies in one file. Both exports replace the earlier ones together. Readings are
+    dealt by site at once, so current versions and time order take one shuffle and sort.
     """
-    current = current_readings(load_table(spark, base_dir, "readings"), READINGS_COLUMNS)
+    readings = load_table(spark, base_dir, "readings")
+    current = current_readings(spread(readings, readings.count(), "location_id"), READINGS_COLUMNS)
     series_dir = f"{report_dir.rstrip('/')}/site_series/{uuid.uuid4().hex}"
-    (current.repartition("location_id").sortWithinPartitions(*report_keys("series"))
-     .write.parquet(series_dir))
+    current.sortWithinPartitions(*report_keys("series")).write.parquet(series_dir)
     series = spark.read.schema(current.schema).parquet(series_dir)
     order = report_keys("location_stats")
     ranked = number_rows(R.location_stats(series, load_table(spark, base_dir, "sites")), order, "position")

@@ -40,6 +40,15 @@ def test_backtest_is_dealt_by_the_size_of_the_feed(spark, sf_tiny, small_tasks):
     assert re.search(rf"hashpartitioning\(location_id#\d+, {parts}\)", _plan(forecasting.monthly_backtest(spark, sf_tiny)))
 
 
+def test_site_series_take_one_shuffle(spark, sf_tiny, small_tasks, tmp_path, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(history, "spread", lambda rows, size, *keys: dealt.append((size, keys)) or spread.spread(rows, size, *keys))
+    _, series = history.export_ranked_sites(spark, sf_tiny, str(tmp_path))
+    assert dealt == [(load_table(spark, sf_tiny, "readings").count(), ("location_id",))]
+    files = series.selectExpr("location_id", "_metadata.file_path AS file").distinct()
+    assert files.groupBy("location_id").count().where("count > 1").isEmpty()
+
+
 def test_volumes_that_do_not_repeat_are_dropped_before_grouping(spark):
     current = spark.createDataFrame([], "location_id string, datetime timestamp_ntz, traffic_volume int")
     plan = _plan(episodes.stuck_volume_runs(current), "analyzed")
