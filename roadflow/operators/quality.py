@@ -70,12 +70,13 @@ def upserted(stored: DataFrame) -> DataFrame:
     """Arrived rows merged: per key the winning row, its versions and first load.
 
     The winner has the latest loaded_at, ties to the larger reading_id;
-    ``versions`` counts distinct rows (copies share a reading_id).
+    ``versions`` counts distinct rows (copies share a reading_id). A key has few,
+    so they are collected in the one shuffle that finds the winner.
     """
     carried = [c for c in UPSERT_COLUMNS if c not in ("location_id", "datetime", "loaded_at", "reading_id")]
     agg = (stored.groupBy("location_id", "datetime")
            .agg(F.max(F.struct("loaded_at", "reading_id", *carried)).alias("_v"),
-                F.count_distinct("reading_id").alias("versions"),
+                F.size(F.collect_set("reading_id")).cast("long").alias("versions"),
                 F.min("loaded_at").alias("first_loaded_at")))
     return agg.select(
         "location_id", "datetime", *[F.col(f"_v.{c}").alias(c) for c in

@@ -54,3 +54,8 @@ def test_volumes_that_do_not_repeat_are_dropped_before_grouping(spark):
     plan = _plan(episodes.stuck_volume_runs(current), "analyzed")
     below = plan[plan.index("Aggregate"):]
     assert below.index("Filter") < below.index("Window")
+
+
+def test_versions_are_merged_in_one_shuffle(spark, sf_tiny):
+    merged = Q.upserted(load_table(spark, sf_tiny, "readings").select(*Q.UPSERT_COLUMNS))
+    assert _plan(merged).count("Exchange hashpartitioning") == 1
