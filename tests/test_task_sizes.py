@@ -59,3 +59,14 @@ def test_volumes_that_do_not_repeat_are_dropped_before_grouping(spark):
 def test_versions_are_merged_in_one_shuffle(spark, sf_tiny):
     merged = Q.upserted(load_table(spark, sf_tiny, "readings").select(*Q.UPSERT_COLUMNS))
     assert _plan(merged).count("Exchange hashpartitioning") == 1
+
+
+def test_packed_training_rows_come_back_in_the_same_pieces():
+    x = np.random.default_rng(1).random((neural.BUFFER_ROWS + 5, 3))
+    batch = pa.RecordBatch.from_pydict({"x": list(x), "y": x[:, 0]})
+    packed = list(neural._packed([batch]))
+    pieces = list(neural._unpacked(b.to_pandas() for b in packed))
+    assert [b.num_rows for b in packed] == [1, 1]
+    assert [len(p["y"]) for p in pieces] == [neural.BUFFER_ROWS, 5]
+    assert np.array_equal(np.concatenate([p["x"] for p in pieces]), x)
+    assert np.array_equal(np.concatenate([p["y"] for p in pieces]), x[:, 0])
