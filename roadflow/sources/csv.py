@@ -21,9 +21,9 @@ def write_readings_csv(df: DataFrame, path: str, columns=ENRICHED_COLUMNS) -> st
     """Write readings as CSV files with a header, columns in the given order.
 
     Timestamps are written as yyyy-MM-dd HH:mm:ss. Each task writes its own
-    file, so the export scales with the data; the write replaces ``path``.
+    file, compressed with gzip, so the export scales with the data; the write replaces ``path``.
     """
-    df.select(*columns).write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
+    df.select(*columns).write.mode("overwrite").options(**TEXT_OPTIONS, compression="gzip").csv(path)
     return path
 
 

@@ -70,3 +70,8 @@ def test_packed_training_rows_come_back_in_the_same_pieces():
     assert [len(p["y"]) for p in pieces] == [neural.BUFFER_ROWS, 5]
     assert np.array_equal(np.concatenate([p["x"] for p in pieces]), x)
     assert np.array_equal(np.concatenate([p["y"] for p in pieces]), x[:, 0])
+
+
+def test_csv_files_are_compressed(spark, tmp_path):
+    write_readings_csv(spark.range(3), str(tmp_path / "ids"), columns=["id"])
+    assert list((tmp_path / "ids").glob("*.csv.gz")) and not list((tmp_path / "ids").glob("*.csv"))
