@@ -107,6 +107,7 @@ def hourly_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 DAILY_SCHEMA = T.StructType([T.StructField("location_id", T.StringType()), T.StructField("day", T.DateType()),
                              T.StructField("readings", T.LongType()), T.StructField("total_volume", T.LongType()),
                              T.StructField("late_rows", T.LongType())])
+DAILY_COLUMNS = ["location_id", "datetime", "traffic_volume", "loaded_at", "reading_id"]
 
 
 def on_time(hours_after_day: int = ON_TIME_HOURS_AFTER_DAY):
@@ -131,8 +132,8 @@ def _daily_totals(rows: DataFrame) -> DataFrame:
 
 
 def daily_batch(batch: DataFrame, table_dir: str) -> None:
-    """Merge a micro-batch into the daily totals of each site."""
-    merge_batch(_keyed(batch).select(*READINGS_COLUMNS), table_dir, _daily_totals)
+    """Merge a micro-batch into the daily totals of each site; copies share a reading_id."""
+    merge_batch(_keyed(batch).select(*DAILY_COLUMNS), table_dir, _daily_totals)
 
 
 def start_site_daily_volume(spark: SparkSession, landing_dir: str, table_dir: str,
