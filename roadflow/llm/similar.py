@@ -29,6 +29,8 @@ from roadflow.operators.joins import lookup_join
 SETS, CELLS = 0, 1
 #: A sketch has at least so many bits, and four for each shingle, as a power of two.
 LEAST_BITS = 512
+#: Bytes of text whose words are held at once, and documents whose cells are.
+PIECE_BYTES, PIECE_SETS = 1 << 19, 256
 _FOUND = "document bigint, doc_id bigint, n_shingles bigint, class_id bigint, cells binary, sketch binary"
 
 
@@ -63,16 +65,20 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct runs of ``words`` words of each text, A-Z in lower case.
 
     A shorter text has its whole sequence as one run, and none without words.
+    Only so many texts as fill a piece are split at a time, as their words take many times their size.
     """
-    found = split_words(texts, lower=True)
-    codes, first, counts = found.hashes(), found.first, found.counts
-    runs = run_hashes(codes, words)
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     sets = []
-    for at, n in zip(first, counts):
-        if n >= words:
-            sets.append(np.unique(runs[at:at + n - words + 1]))
-        else:
-            sets.append(run_hashes(codes[at:at + n], int(n)) ^ np.uint64(n) if n else runs[:0])
+    for piece in sized([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", PIECE_BYTES):
+        found = split_words(piece.column(0), lower=True)
+        codes = found.hashes()
+        runs = run_hashes(codes, words)
+        for at, n in zip(found.first, found.counts):
+            if n >= words:
+                sets.append(np.unique(runs[at:at + n - words + 1]))
+            else:
+                sets.append(run_hashes(codes[at:at + n], int(n)) ^ np.uint64(n) if n else np.zeros(0, np.uint64))
     return sets
 
 
@@ -176,8 +182,10 @@ class _Chunk:
         self.which[order] = np.cumsum(new) - 1
         self.first = order[new]
         self.keys, self.checks = sums[0][self.first], sums[1][self.first]
-        cells, self.owner = cell_hashes([self.sets[i] for i in self.first], percent)
-        self.cells, self.cell = np.unique(cells, return_inverse=True)
+        pieces = [(low, *cell_hashes([self.sets[i] for i in self.first[low:low + PIECE_SETS]], percent))
+                  for low in range(0, len(self.first), PIECE_SETS)]
+        self.owner = np.concatenate([low + owner for low, _, owner in pieces])
+        self.cells, self.cell = np.unique(np.concatenate([cells for _, cells, _ in pieces]), return_inverse=True)
 
     def shared_cells(self) -> np.ndarray:
         return np.bincount(self.cell, minlength=len(self.cells)) > 1

@@ -2,9 +2,11 @@
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadflow.llm import lsh_forest
+from roadflow.llm import lsh_forest, similar
 from roadflow.llm.components import connected_components
 from roadflow.llm.lsh_forest import near_duplicates
 from roadflow.llm.passages import without_repeated_passages
@@ -70,6 +72,21 @@ def test_null_ids_and_empty_table(spark):
     assert without_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_words_of_few_texts_are_held_at_once(monkeypatch):
+    texts = pa.array([f"one two three four five {i} " * 5 for i in range(200)] + [None, "short"])
+    whole, held, split = similar.shingle_sets(texts, 5), [], similar.split_words
+
+    def watched(piece, lower):
+        held.append(len(piece))
+        return split(piece, lower)
+
+    monkeypatch.setattr(similar, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(similar, "split_words", watched)
+    pieces = similar.shingle_sets(texts, 5)
+    assert max(held) < 12 and sum(held) == len(texts)
+    assert len(pieces) == len(whole) and all(np.array_equal(a, b) for a, b in zip(pieces, whole))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
