@@ -77,3 +77,10 @@ def test_compared_models_are_fitted_side_by_side(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(forecasting, name, job(float(error)))
     found = {r.model: (r.test_rows, r.mae) for r in forecasting.model_comparison(spark, str(tmp_path)).collect()}
     assert found == {"rf": (10, 0.0), "dnn": (10, 1.0), "lstm": (10, 2.0)}
+
+
+def test_anomalies_are_flagged_without_moving_their_rows(spark, sf_tiny, capsys):
+    found = forecasting.autoencoder_anomalies(spark, sf_tiny)
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert found.where("anomaly <> (error > threshold) OR threshold IS NULL").count() == 0
